@@ -1,0 +1,32 @@
+"""Every job with a reference statement returns exactly the statement's rows."""
+
+from __future__ import annotations
+
+import importlib
+
+import pytest
+
+from tests.bags import assert_same_bag
+
+MODULES = ["long_trips", "reads", "batches", "quality", "staged", "rollups", "layouts", "loads", "crm"]
+
+
+def _cases():
+    out = []
+    for m in MODULES:
+        mod = importlib.import_module(f"farebox.jobs.{m}")
+        for name in dir(mod):
+            if name.endswith("_SQL") and not name.startswith("_") and name[:-4].lower() in dir(mod):
+                fn = getattr(mod, name[:-4].lower())
+                if callable(fn):
+                    out.append(pytest.param(fn, getattr(mod, name), id=name[:-4].lower()))
+    return out
+
+
+@pytest.mark.parametrize("job,sql", _cases())
+def test_job_matches_reference_sql(spark, sf_dir, duck_sf, job, sql):
+    df = job(spark, sf_dir)
+    expected = duck_sf.execute(sql)
+    cols = [d[0] for d in expected.description]
+    assert df.columns == cols, (df.columns, cols)
+    assert_same_bag(df.collect(), expected.fetchall(), cols)
