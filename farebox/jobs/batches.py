@@ -29,13 +29,18 @@ def pending_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
         "year", "month", "filename", "file_name")
 
 
-_MANIFEST_SQL = """
+def manifest_sql(start_year: int, end_year: int) -> str:
+    """The month manifest of a year range in SQL."""
+    return f"""
 SELECT CAST(y AS INTEGER) AS year, CAST(m AS INTEGER) AS month,
        lpad(CAST(y % 100 AS VARCHAR), 2, '0') || '-' || lpad(CAST(m AS VARCHAR), 2, '0') AS filename,
        'yellow_tripdata_' || CAST(y AS VARCHAR) || '-' || lpad(CAST(m AS VARCHAR), 2, '0') || '.parquet' AS file_name
-FROM range(2021, 2024) AS ys(y), range(1, 13) AS ms(m)
+FROM range({start_year}, {end_year + 1}) AS ys(y), range(1, 13) AS ms(m)
 """
 
+
+_MANIFEST_SQL = manifest_sql(*MANIFEST_YEARS)
+
 PENDING_BATCHES_SQL = f"""
 SELECT * FROM ({_MANIFEST_SQL}) WHERE filename NOT IN ({LOADED_BATCHES_SQL})
 """

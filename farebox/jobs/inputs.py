@@ -62,14 +62,11 @@ def _layout_sql(table: str, names: dict[str, str]) -> str:
          _whole(n["vendorid"], *_BIG), _whole(n["pulocationid"], *_INT), _whole(n["dolocationid"], *_INT),
          _whole(n["payment_type"], *_INT), *[_fits(n[m]) for m in _MEASURES]])
     cols = ", ".join([
-        f"CAST(CASE WHEN {ok} THEN {n['vendorid']} END AS BIGINT) AS vendorid",
-        "tpep_pickup_datetime", "tpep_dropoff_datetime",
-        *[f"CAST(CASE WHEN {ok} THEN {n[m]} END AS {_DEC}) AS {m}" for m in ["passenger_count", "trip_distance", "ratecodeid"]],
+        f"TRY_CAST({n['vendorid']} AS BIGINT) AS vendorid", "tpep_pickup_datetime", "tpep_dropoff_datetime",
+        *[f"TRY_CAST({n[m]} AS {_DEC}) AS {m}" for m in ["passenger_count", "trip_distance", "ratecodeid"]],
         "store_and_fwd_flag",
-        f"CAST(CASE WHEN {ok} THEN {n['pulocationid']} END AS INTEGER) AS pulocationid",
-        f"CAST(CASE WHEN {ok} THEN {n['dolocationid']} END AS INTEGER) AS dolocationid",
-        f"CAST(CASE WHEN {ok} THEN {n['payment_type']} END AS INTEGER) AS payment_type",
-        *[f"CAST(CASE WHEN {ok} THEN {n[m]} END AS {_DEC}) AS {m}" for m in _MEASURES[3:]],
+        *[f"TRY_CAST({n[k]} AS INTEGER) AS {k}" for k in ["pulocationid", "dolocationid", "payment_type"]],
+        *[f"TRY_CAST({n[m]} AS {_DEC}) AS {m}" for m in _MEASURES[3:]],
         f"{LABEL_SQL} AS filename", "source_file", f"({ok}) AS row_ok"])
     return f"SELECT {cols} FROM {table}"
 

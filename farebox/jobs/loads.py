@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.jobs.batches import _MANIFEST_SQL
+from farebox.jobs.batches import manifest_sql
 from farebox.jobs.inputs import CANDIDATES_SQL, read, trip_candidates
 from farebox.plans.pipeline import run_pipeline
 from farebox.session import new_run
@@ -21,7 +21,7 @@ def load_year_range(spark: SparkSession, sf_dir: str, start_year: int = 2021, en
 
 LOAD_YEAR_RANGE_SQL = f"""
 WITH f AS (SELECT source_file, count(*) AS n, bool_and(row_ok) AS ok FROM ({CANDIDATES_SQL}) GROUP BY source_file),
-m AS ({_MANIFEST_SQL})
+m AS ({manifest_sql(2021, 2023)})
 SELECT m.filename,
        CASE WHEN l.size_bytes IS NULL OR l.size_bytes <= 0 THEN 'missing'
             WHEN f.ok = false THEN 'rejected' ELSE 'loaded' END AS status,

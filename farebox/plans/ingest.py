@@ -116,3 +116,25 @@ def load_months(spark: SparkSession, table: str, candidates: DataFrame, listing:
 def ensure_table(spark: SparkSession, table: str, spec: TableSpec = TRIPS) -> None:
     """Create the typed, label-partitioned table unless it exists."""
     create_table(spark, table, spec)
+
+
+APPEND_REPORT = "filename string, row_count bigint"
+
+
+def append_batch(spark: SparkSession, table: str, rows: DataFrame, label: str, spec: TableSpec = TRIPS) -> DataFrame:
+    """Append one conformed batch under its label partition; one row ``(filename, row_count)``.
+
+    Every row must carry ``label``; nothing is deduplicated, so appending the
+    same batch twice doubles it.  A failed write raises and reports nothing.
+    """
+    from pyspark.sql import functions as F
+
+    from farebox.functions.labels import check_label
+
+    check_label(label)
+    labelled = rows.withColumn(spec.label_column, F.lit(label))
+    try:
+        n = append_rows(labelled, table, spec)
+    except Exception as exc:
+        raise RuntimeError(f"appending batch {label} to {table} failed") from exc
+    return spark.createDataFrame([(label, n)], APPEND_REPORT)

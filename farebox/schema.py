@@ -109,3 +109,11 @@ CRM_KEY = "trip_ref"
 CRM_VERSION = "exported_at"
 CRM_SYNCED = "synced_at"
 CRM_DAY = "pickup_day"
+
+
+def spec_of(df, label_column: str = "filename", time_column: str = "tpep_pickup_datetime",
+            name: str = "trips") -> TableSpec:
+    """A spec matching an existing DataFrame's columns, label last: for tables kept in a source layout."""
+    cols = [(f.name, f.dataType.simpleString()) for f in df.schema.fields if f.name != label_column]
+    cols.append((label_column, df.schema[label_column].dataType.simpleString()))
+    return TableSpec(name=name, columns=tuple(cols), label_column=label_column, time_column=time_column)

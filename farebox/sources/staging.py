@@ -9,9 +9,6 @@ that fails is reported as *failed*, apart from missing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,46 +25,52 @@ def availability(manifest: DataFrame, listing: DataFrame) -> DataFrame:
                          F.when(available, F.col("size_bytes")).alias("bytes"))
 
 
-def _copy(url: str, dest: str) -> None:
-    import urllib.request
-
-    from pyarrow import fs
-
-    dst_fs, dst_path = fs.FileSystem.from_uri(dest)
-    if url.startswith(("http://", "https://")):
-        with urllib.request.urlopen(url, timeout=60) as resp, dst_fs.open_output_stream(dst_path) as out:
-            while chunk := resp.read(1 << 20):
-                out.write(chunk)
-        return
-    src_fs, src_path = fs.FileSystem.from_uri(url if "://" in url else "file://" + url)
-    info = src_fs.get_file_info(src_path)
-    if info.type == fs.FileType.NotFound:
-        raise FileNotFoundError(url)
-    if info.type == fs.FileType.Directory:
-        fs.copy_files(src_path, dst_path, source_filesystem=src_fs, destination_filesystem=dst_fs)
-    else:
-        dst_fs.create_dir(dst_path.rsplit("/", 1)[0], recursive=True)
-        fs.copy_files(src_path, dst_path, source_filesystem=src_fs, destination_filesystem=dst_fs)
-
-
 def _fetch_batches(staging_dir: str):
+    """The per-partition copier; self-contained so executors need only pandas and pyarrow."""
     base = staging_dir.rstrip("/")
     if "://" not in base:
         base = "file://" + base
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def copy(url: str, dest: str) -> None:
+        import urllib.request
+
+        from pyarrow import fs
+
+        dst_fs, dst_path = fs.FileSystem.from_uri(dest)
+        if url.startswith(("http://", "https://")):
+            with urllib.request.urlopen(url, timeout=60) as resp, dst_fs.open_output_stream(dst_path) as out:
+                while chunk := resp.read(1 << 20):
+                    out.write(chunk)
+            return
+        src_fs, src_path = fs.FileSystem.from_uri(url if "://" in url else "file://" + url)
+        kind = src_fs.get_file_info(src_path).type
+        if kind == fs.FileType.NotFound:
+            raise FileNotFoundError(url)
+        # A folder (as Spark writers produce) is copied whole into its own staged folder.
+        dst_fs.create_dir(dst_path if kind == fs.FileType.Directory else dst_path.rsplit("/", 1)[0], recursive=True)
+        fs.copy_files(src_path, dst_path, source_filesystem=src_fs, destination_filesystem=dst_fs)
+
+    def run(batches):
+        import pandas as pd
+
         for pdf in batches:
             staged, status, errors = [], [], []
             for url, name, st in zip(pdf["url"], pdf["file_name"], pdf["status"]):
                 if st != "available":
-                    staged.append(None), status.append(st), errors.append(None)
+                    staged.append(None)
+                    status.append(st)
+                    errors.append(None)
                     continue
                 dest = f"{base}/{name}"
                 try:
-                    _copy(url, dest)
-                    staged.append(dest), status.append("available"), errors.append(None)
+                    copy(url, dest)
+                    staged.append(dest)
+                    status.append("available")
+                    errors.append(None)
                 except Exception as exc:
-                    staged.append(None), status.append("failed"), errors.append(f"{type(exc).__name__}: {exc}")
+                    staged.append(None)
+                    status.append("failed")
+                    errors.append(f"{type(exc).__name__}: {exc}")
             yield pd.DataFrame({"filename": pdf["filename"], "file_name": pdf["file_name"], "status": status,
                                 "bytes": pdf["bytes"], "staged_path": staged, "error": errors})
     return run

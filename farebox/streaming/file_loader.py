@@ -26,6 +26,7 @@ from farebox.tables.catalog import create_table, overwrite_partitions, replace_b
 
 log = logging.getLogger(__name__)
 
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 REPORT_DDL = "filename string, row_count bigint, bad_rows bigint, status string, path string, source_file string"
 
 
@@ -74,7 +75,7 @@ def start_file_loader(spark: SparkSession, landing_dir: str, table: str, report_
     """Start (or resume from ``checkpoint``) the landing-folder loader."""
     create_table(spark, table, spec)
     ensure_report(spark, report_table)
-    arrivals = (spark.readStream.format("binaryFile").option("pathGlobFilter", "*.parquet")
+    arrivals = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", "*.parquet")
                 .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", files_per_trigger)
                 .load(landing_dir).select("path"))
 
