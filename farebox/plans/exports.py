@@ -5,9 +5,10 @@ day, replacing only that day's partition.
 
 ``upsert_table`` applies a delta of versioned records to a target table keyed by
 an external ID, so a resend never creates duplicates.  The target is partitioned
-by day: only the days the delta touches (where its winners land and where their
-keys sat before) are read, merged in one aggregate, checkpointed to cut lineage,
-and swapped in with a dynamic partition overwrite; a day left empty is dropped.
+by month: only the months the delta touches (where its winners land and where
+their keys sat before) are read, merged in one aggregate, checkpointed to cut
+lineage, and swapped in with a dynamic partition overwrite; a month left empty
+is dropped.
 ``backfill_range`` is the same upsert restricted to a range of days.
 """
 
@@ -53,11 +54,19 @@ def daily_extract(spark: SparkSession, trips: DataFrame, day: dt.date, out_table
     return spark.table(out_table).where(F.col(EXPORT_DAY) == F.lit(day))
 
 
+PART = "pickup_month"
+"""The target's partition: the month of the record's day, so a daily delta rewrites few partitions."""
+
+
+def _month(day_column: str):
+    return F.trunc(F.col(day_column), "month")
+
+
 def create_target(spark: SparkSession, source: DataFrame, name: str, day_column: str = CRM_DAY) -> None:
-    """Store ``source`` as a day-partitioned target table (the starting records)."""
-    cols = [c for c in source.columns if c != day_column] + [day_column]
-    spark.sql(f"CREATE TABLE {name} ({_sql_cols(source.select(*cols))}) USING parquet PARTITIONED BY ({day_column})")
-    source.select(*cols).hint("rebalance", day_column).write.insertInto(name)
+    """Store ``source`` as the target table, partitioned by the month of ``day_column``."""
+    rows = source.withColumn(PART, _month(day_column))
+    spark.sql(f"CREATE TABLE {name} ({_sql_cols(rows)}) USING parquet PARTITIONED BY ({PART})")
+    rows.hint("rebalance", PART).write.insertInto(name)
 
 
 def read_target(spark: SparkSession, name: str, columns: list[str]) -> DataFrame:
@@ -70,29 +79,33 @@ def upsert_table(spark: SparkSession, target_table: str, delta: DataFrame, *, ke
     """Insert or update ``target_table`` from ``delta`` by ``key``; idempotent.
 
     The delta is reduced to its latest version per key first; each winner
-    replaces the target's row, with ``synced`` set to its version.
+    replaces the target's row, with ``synced`` set to its version.  Only the
+    months where winners land or where their keys sat before are rewritten.
     """
     target = spark.table(target_table)
-    cols = target.columns
+    cols = [c for c in target.columns if c != PART]
     winners = latest_per_key(delta, key, version).checkpoint()
-    new_days = {r[0] for r in winners.select(day_column).distinct().collect()}
-    old_days = {r[0] for r in target.join(winners.select(key), key, "left_semi").select(day_column).distinct().collect()}
-    touched = new_days | old_days
+    new_months = {r[0] for r in winners.select(_month(day_column)).distinct().collect()}
+    old_months = {r[0] for r in target.join(winners.select(key), key, "left_semi").select(PART).distinct().collect()}
+    touched = new_months | old_months
     if not touched:
-        return {"days": [], "rows": 0}
+        return {"months": [], "rows": 0}
     if None in touched:
         scope = target  # a NULL day cannot be pruned to; merge the whole table
     else:
-        scope = target.where(F.col(day_column).isin(sorted(touched)))
-    merged = merge_by_key(scope, winners, key, version, synced, columns=cols).checkpoint()
-    out_days = {r[0] for r in merged.select(day_column).distinct().collect()}
+        scope = target.where(F.col(PART).isin(sorted(touched)))
+    merged = (merge_by_key(scope, winners, key, version, synced, columns=cols)
+              .withColumn(PART, _month(day_column)).checkpoint())
+    out_months = {r[0] for r in merged.select(PART).distinct().collect()}
     if None in touched:
-        merged.select(*cols).write.mode("overwrite").insertInto(target_table)
+        merged.select(*target.columns).write.mode("overwrite").insertInto(target_table)
     else:
-        overwrite_partitions(merged.select(*cols), target_table)
-        for day in sorted(touched - out_days):
-            spark.sql(f"ALTER TABLE {target_table} DROP IF EXISTS PARTITION ({day_column} = DATE'{day.isoformat()}')")
-    return {"days": sorted(d for d in touched if d is not None), "rows": merged.count()}
+        overwrite_partitions(merged.select(*target.columns), target_table)
+        emptied = sorted(touched - out_months)
+        if emptied:
+            specs = ", ".join(f"PARTITION ({PART} = DATE'{m.isoformat()}')" for m in emptied)
+            spark.sql(f"ALTER TABLE {target_table} DROP IF EXISTS {specs}")
+    return {"months": sorted(m for m in touched if m is not None), "rows": merged.count()}
 
 
 def backfill_range(spark: SparkSession, target_table: str, delta: DataFrame, first_day: dt.date, last_day: dt.date,

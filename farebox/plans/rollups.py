@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from farebox.functions.labels import check_label
 from farebox.operators.rollup import bucket_rollup, merge_partials, trip_rollup
 from farebox.schema import TRIPS
 from farebox.sources.trip_files import restrict_to
@@ -47,8 +48,10 @@ def _ensure(spark: SparkSession, rollup_table: str) -> tuple[str, str]:
 
 
 def _drop(spark: SparkSession, table: str, labels: list[str]) -> None:
-    for label in labels:
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({LABEL} = '{label}')")
+    """Drop the label partitions of ``table`` in one statement."""
+    if labels:
+        specs = ", ".join(f"PARTITION ({LABEL} = '{check_label(label)}')" for label in labels)
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
 
 
 def refresh_rollup(spark: SparkSession, fact_table: str, rollup_table: str) -> dict[str, list[str]]:
@@ -56,13 +59,14 @@ def refresh_rollup(spark: SparkSession, fact_table: str, rollup_table: str) -> d
     parts, ledger = _ensure(spark, rollup_table)
     current = current_files(spark, fact_table)
     recorded = {r[LABEL]: list(r["files"]) for r in spark.table(ledger).collect()}
+    stored = {r[0] for r in spark.table(parts).select(LABEL).distinct().collect()}
     changed = sorted(label for label, files in current.items() if recorded.get(label) != files)
     removed = sorted(label for label in recorded if label not in current)
     if changed:
         # Ledger entries go first and come back last: a crash anywhere in
         # between leaves the label unrecorded, so the next refresh redoes it.
-        _drop(spark, ledger, changed)
-        _drop(spark, parts, changed)
+        _drop(spark, ledger, [label for label in changed if label in recorded])
+        _drop(spark, parts, [label for label in changed if label in stored])
         fact = restrict_to(spark.table(fact_table), LABEL, changed)
         bucket_rollup(fact, extra_keys=[LABEL]).select(*ROLLUP_COLUMNS, LABEL).write.insertInto(parts)
         rows = [(current[label], label) for label in changed]

@@ -86,13 +86,15 @@ def file_report(candidates: DataFrame, spec: TableSpec = TRIPS) -> DataFrame:
     """One row per source file: label, row count, bad rows and status.
 
     ``status`` is ``valid`` when no row breaks the declared schema, else
-    ``rejected``.  Repeated rows count each time.
+    ``rejected``.  Repeated rows count each time.  Only counts are aggregated
+    (a hash aggregate with fixed-width buffers); the label is cut from the file
+    name afterwards.
     """
     return (candidates.groupBy(SOURCE_FILE)
-            .agg(F.first(spec.label_column, ignorenulls=True).alias(spec.label_column),
-                 F.count(F.lit(1)).alias("row_count"),
+            .agg(F.count(F.lit(1)).alias("row_count"),
                  F.count(F.when(~F.col(ROW_OK), True)).alias("bad_rows"))
-            .withColumn("status", F.when(F.col("bad_rows") == 0, "valid").otherwise("rejected")))
+            .select(SOURCE_FILE, batch_label(F.col(SOURCE_FILE)).alias(spec.label_column), "row_count", "bad_rows",
+                    F.when(F.col("bad_rows") == 0, "valid").otherwise("rejected").alias("status")))
 
 
 def restrict_to(df: DataFrame, column: str, values: list, *, spark: SparkSession | None = None) -> DataFrame:
