@@ -68,22 +68,30 @@ def copy_name(base: str, keys: Sequence[str]) -> str:
 
 def cluster_copies(spark: SparkSession, df: DataFrame, base_name: str,
                    key_sets: Sequence[Sequence[str]] = TRIP_KEY_SETS, *, partition_keys: Sequence[str] = ("filename",),
-                   files_per_copy: int | None = None) -> list[str]:
+                   tie_breaker: str | None = TRIPS.time_column, files_per_copy: int | None = None) -> list[str]:
     """Write one clustered copy of ``df`` per key set; returns the table names.
 
     ``base_name`` is a qualified prefix such as ``db.trips``; each copy is the
-    table ``<base>_by_<keys>``, replaced if it exists.
+    table ``<base>_by_<keys>``, replaced if it exists.  Range bounds cannot split
+    one key value, so the range also runs over ``tie_breaker`` and the input
+    partition: a zone holding a third of all rows, or a third of all rows being
+    copies of one row, still spreads over many tasks while each file keeps a
+    narrow key range.  Without ``files_per_copy`` the number of ranges follows
+    the session's shuffle partitions and adaptive execution merges small ones.
     """
     names = []
-    n = files_per_copy or int(spark.conf.get("spark.sql.shuffle.partitions"))
     for keys in key_sets:
         keys = list(keys)
         name = copy_name(base_name, keys)
         if len(keys) == 1 and keys[0] in partition_keys:
-            w = (df.hint("rebalance", keys[0]).sortWithinPartitions(keys[0]).write
-                 .partitionBy(keys[0]))
+            w = (df.hint("rebalance", keys[0]).sortWithinPartitions(keys[0], *([tie_breaker] if tie_breaker else []))
+                 .write.partitionBy(keys[0]))
         else:
-            w = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).write
+            spread = [c for c in [tie_breaker] if c and c not in keys] + ["_input_part"]
+            tagged = df.withColumn("_input_part", F.spark_partition_id())
+            ranged = (tagged.repartitionByRange(files_per_copy, *keys, *spread) if files_per_copy
+                      else tagged.repartitionByRange(*keys, *spread))
+            w = ranged.sortWithinPartitions(*keys, *spread[:-1]).drop("_input_part").write
             for k in keys:
                 w = w.option(f"parquet.bloom.filter.enabled#{k}", "true")
         w.mode("overwrite").format("parquet").saveAsTable(name)
