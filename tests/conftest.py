@@ -43,6 +43,12 @@ def sf_dir() -> str:
     return scale_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """The small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return scale_dir("odd")
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return scale_dir("sf0.001")

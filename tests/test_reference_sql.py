@@ -7,6 +7,7 @@ import importlib
 import pytest
 
 from tests.bags import assert_same_bag
+from tests.conftest import duck
 
 MODULES = ["long_trips", "reads", "batches", "quality", "staged", "rollups", "layouts", "loads", "crm"]
 
@@ -25,8 +26,16 @@ def _cases():
 
 @pytest.mark.parametrize("job,sql", _cases())
 def test_job_matches_reference_sql(spark, sf_dir, duck_sf, job, sql):
-    df = job(spark, sf_dir)
-    expected = duck_sf.execute(sql)
+    _compare(job(spark, sf_dir), duck_sf, sql)
+
+
+@pytest.mark.parametrize("job,sql", _cases())
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+    _compare(job(spark, odd_dir), duck(odd_dir), sql)
+
+
+def _compare(df, con, sql):
+    expected = con.execute(sql)
     cols = [d[0] for d in expected.description]
     assert df.columns == cols, (df.columns, cols)
     assert_same_bag(df.collect(), expected.fetchall(), cols)
