@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.jobs.inputs import CONFORMED_SQL, LABEL_SQL, conformed_trips, labelled_trips, read, trips
 from farebox.operators import percentile
+from farebox.operators.limits import limit_rows
 
 P90 = 0.9
 
@@ -23,7 +24,7 @@ WHERE trip_distance >= (SELECT quantile_cont(trip_distance, 0.9) FROM taxi_trips
 
 def long_trips_first_1000(spark: SparkSession, sf_dir: str, n: int = 1000) -> DataFrame:
     """Up to ``n`` arbitrary long trips; the threshold still comes from the whole table."""
-    return long_trips_p90(spark, sf_dir).limit(n)
+    return limit_rows(long_trips_p90(spark, sf_dir), n)
 
 
 def distance_percentile(spark: SparkSession, sf_dir: str, p: float = P90) -> DataFrame:

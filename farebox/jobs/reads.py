@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from farebox.functions.labels import batch_label
 from farebox.jobs.inputs import LABEL_SQL, labelled_trips, read, trips
+from farebox.operators.limits import limit_rows
 from farebox.session import new_run
 from farebox.tables.catalog import run_sql
 from farebox.tables.layout import partition_by_time, read_time_range
 
 
-def preview_rows(spark: SparkSession, sf_dir: str, n: int = 50) -> DataFrame:
-    """Any ``n`` rows of the trip files, for a quick look."""
-    return trips(spark, sf_dir).limit(n)
+def preview_rows(spark: SparkSession, sf_dir: str, n: int = 50, order_by: list | None = None) -> DataFrame:
+    """Any ``n`` rows of the trip files for a quick look, or the first ``n`` in ``order_by``."""
+    return limit_rows(trips(spark, sf_dir), n, order_by)
 
 
 TRIPS_BY_ZONE_SQL = """

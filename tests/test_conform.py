@@ -21,6 +21,7 @@ OLD = ("VendorID int, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime
        "congestion_surcharge double, Airport_fee double, source_file string")
 
 
+# Made-up trips for the test, one per layout; keyword overrides break one rule at a time.
 def new_row(name, **kw):
     base = dict(vendorid=1, tpep_pickup_datetime=T0, tpep_dropoff_datetime=T0 + dt.timedelta(minutes=9),
                 passenger_count=1.0, trip_distance=2.5, ratecodeid=1.0, store_and_fwd_flag="N", pulocationid=161,

@@ -23,6 +23,7 @@ D1, D2 = dt.date(2022, 6, 1), dt.date(2022, 6, 2)
 T = dt.datetime(2022, 6, 1, 9)
 
 
+# Made-up CRM records and export deltas for the test.
 def target_row(ref, day, fare, synced):
     return (ref, 1, T, T, day, 161, 48, 1, 2.0, 1, Decimal(fare), Decimal(fare), None, synced)
 

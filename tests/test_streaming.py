@@ -19,6 +19,7 @@ def _file(spark, path, rows):
     spark.createDataFrame(rows, TRIP_FILE_DDL).coalesce(1).write.parquet(path)
 
 
+# Made-up trips for the test, landed as small files.
 def _trip(ts, zone=161, pax=1.0, fare=10.0):
     return (1, ts, ts, pax, 1.0, 1.0, "N", zone, 1, 1, fare, 0.0, 0.5, 0.0, 0.0, 0.3, fare, None, None)
 
