@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONTHLY_FILE_PATTERN = r"^yellow_tripdata_(\d{4})-(0[1-9]|1[0-2])\.parquet$"
+MONTHLY_FILE_PATTERN = r"^yellow_tripdata_(\d{4})-(0[1-9]|1[0-2])\.parquet\z"
 """A whole file name of a monthly yellow-taxi file: four-digit year, month 01-12."""
 
-SEGMENT_PATTERN = r"(?:^|/)(?:[^/=]+=)?(yellow_tripdata_\d{4}-(?:0[1-9]|1[0-2])\.parquet)(?:/|$)"
-LABEL_PATTERN = r"^\d{2}-(0[1-9]|1[0-2])$"
+SEGMENT_PATTERN = r"(?:^|/)(?:[^/=]+=)?(yellow_tripdata_\d{4}-(?:0[1-9]|1[0-2])\.parquet)(?:/|\z)"
+LABEL_PATTERN = r"\d{2}-(0[1-9]|1[0-2])"
+_LABEL_REWRITE = r"^yellow_tripdata_\d{2}(\d{2})-(0[1-9]|1[0-2])\.parquet\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -27,9 +28,9 @@ def batch_label(file_name: Column | str) -> Column:
     case, one-digit months, temporary uploads and leading blanks give NULL.
     """
     name = _col(file_name)
-    year = F.regexp_extract(name, MONTHLY_FILE_PATTERN, 1)
-    month = F.regexp_extract(name, MONTHLY_FILE_PATTERN, 2)
-    return F.when(name.rlike(MONTHLY_FILE_PATTERN), F.concat(F.substring(year, 3, 2), F.lit("-"), month))
+    # One regular expression per row: a match is rewritten to its label, anything else is left as it was.
+    cut = F.regexp_replace(name, _LABEL_REWRITE, "$1-$2")
+    return F.when(cut != name, cut)
 
 
 def monthly_file_name(path: Column | str) -> Column:
@@ -60,6 +61,6 @@ def check_label(label: str) -> str:
     """Return ``label`` if it is a well-formed ``YY-MM`` label, else raise."""
     import re
 
-    if not isinstance(label, str) or not re.match(LABEL_PATTERN, label):
+    if not isinstance(label, str) or not re.fullmatch(LABEL_PATTERN, label):
         raise ValueError(f"not a batch label (YY-MM): {label!r}")
     return label

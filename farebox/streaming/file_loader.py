@@ -37,7 +37,7 @@ def ensure_report(spark: SparkSession, table: str) -> None:
 def _file_name(path: str) -> str:
     import re
 
-    m = re.search(SEGMENT_PATTERN, path)
+    m = re.search(SEGMENT_PATTERN.replace(r"\z", r"\Z"), path)  # Python spells the absolute end \Z
     return m.group(1) if m else path.rsplit("/", 1)[-1]
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from farebox.functions.labels import batch_label, monthly_file_name
+from farebox.functions.labels import batch_label, check_label, monthly_file_name
 from farebox.sources.manifest import month_manifest
 
 NAMES = [
@@ -17,6 +17,7 @@ NAMES = [
     ("green_tripdata_2022-01.parquet", None),
     ("yellow_tripdata_2023-13.parquet", None),
     ("trip_record_user_guide.pdf", None),
+    ("yellow_tripdata_2022-01.parquet\n", None),
     (None, None),
 ]
 
@@ -44,5 +45,7 @@ def test_manifest(spark):
     assert len({r["filename"] for r in rows}) == 36
     with pytest.raises(ValueError):
         month_manifest(spark, 2023, 2022)
+    with pytest.raises(ValueError):
+        check_label("22-01\n")
     with pytest.raises(ValueError):
         month_manifest(spark, 2012, 2013, min_year=2013)
