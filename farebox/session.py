@@ -38,7 +38,7 @@ def work_root(spark: SparkSession) -> str:
     When unset, a local session gets a new temporary folder, set as its
     checkpoint folder too; a cluster session must name one.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master

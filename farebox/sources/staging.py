@@ -81,9 +81,10 @@ def stage_sources(manifest: DataFrame, listing: DataFrame, staging_dir: str) ->
     """Copy every available month to ``staging_dir/<file_name>``; report each month.
 
     Columns: filename, file_name, status (available, missing or failed), bytes
-    (the listed size), staged_path and error.  The copy runs when the result is
-    evaluated; checkpoint or collect it once.
+    (the listed size), staged_path and error.  The copies run once, here: the
+    report is checkpointed, so reading it again never fetches again.  A retried
+    task simply copies its file again to the same place.
     """
     plan = availability(manifest, listing)
-    n = max(1, plan.count())
-    return plan.repartition(n).mapInPandas(_fetch_batches(staging_dir), STAGE_SCHEMA)
+    n = max(1, plan.count())  # one task per month; the manifest has 12 rows a year
+    return plan.repartition(n).mapInPandas(_fetch_batches(staging_dir), STAGE_SCHEMA).checkpoint()

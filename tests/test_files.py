@@ -26,7 +26,7 @@ def test_stage_then_read_then_load_equals_the_table_path(spark, small_dir):
         urls += [(r[0], f"{store}/source_file={r[0]}") for r in read(spark, small_dir, name).select("source_file").distinct().collect()]
     local = spark.createDataFrame(urls, "file_name string, url string")
     listing = read(spark, small_dir, "source_listing").drop("url").join(local, "file_name", "left")
-    staged = stage_sources(month_manifest(spark, 2021, 2023), listing, run.folder("staged")).checkpoint()
+    staged = stage_sources(month_manifest(spark, 2021, 2023), listing, run.folder("staged"))
     status = {r["filename"]: r for r in staged.collect()}
     assert status["21-03"]["status"] == "missing" and status["23-08"]["status"] == "missing"
     assert {r["status"] for r in status.values()} == {"available", "missing"}

@@ -170,3 +170,22 @@ def test_cluster_copies_keep_the_bag(spark, small_dir, run):
         assert bag(spark.table(name).select(*src.columns).collect()) == expected
     plan = spark.table(names[0]).where(F.col("filename") == "23-01")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(filename" in plan
+
+
+def test_a_hot_batch_spreads_over_tasks(spark, small_dir, run):
+    """One label holding most rows is split across several writers, not one task."""
+    from farebox.jobs.inputs import conformed_trips
+
+    t = _table(spark, run)
+    rows = conformed_trips(spark, small_dir)
+    hot = rows.withColumn("filename", F.when(F.col("filename") != "23-01", F.lit("22-01")).otherwise(F.col("filename")))
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    previous = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "16k")
+        catalog.append_rows(hot.repartition(8), t)
+    finally:
+        spark.conf.set(key, previous)
+    files = catalog.current_files(spark, t)
+    assert len(files["22-01"]) > 1  # split by adaptive execution, not written by one task
+    assert bag(spark.table(t).collect()) == bag(hot.collect())
