@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farebox.jobs.inputs import CONFORMED_SQL, LABEL_SQL, conformed_trips, labelled_trips, read, trips
 from farebox.operators import percentile
@@ -62,3 +63,27 @@ FULL_HISTORY_LONG_TRIPS_SQL = f"""
 WITH t AS ({CONFORMED_SQL})
 SELECT * FROM t WHERE trip_distance >= (SELECT quantile_cont(trip_distance::DOUBLE, 0.9) FROM t)
 """
+
+
+def long_trips_by_zone(spark: SparkSession, sf_dir: str, p: float = P90) -> DataFrame:
+    """Per pickup zone: trips, long trips (at or above the table-wide exact percentile) and their share.
+
+    The threshold is computed once over the whole table; the counts are one
+    hash aggregate, so a zone with a third of all pickups is combined per task.
+    """
+    t = trips(spark, sf_dir)
+    threshold = percentile.exact_percentile(t, "trip_distance", p).value
+    long_trip = F.col("trip_distance") >= F.lit(threshold) if threshold is not None else F.lit(False)
+    return (t.groupBy("pulocationid")
+            .agg(F.count(F.lit(1)).alias("trips"), F.count(F.when(long_trip, True)).alias("long_trips"),
+                 F.max("trip_distance").alias("longest"))
+            .withColumn("long_share", F.col("long_trips") / F.col("trips")))
+
+
+LONG_TRIPS_BY_ZONE_SQL = """
+WITH t AS (SELECT quantile_cont(trip_distance, 0.9) AS q FROM taxi_trips)
+SELECT pulocationid, count(*) AS trips, count(*) FILTER (WHERE trip_distance >= (SELECT q FROM t)) AS long_trips,
+       max(trip_distance) AS longest,
+       count(*) FILTER (WHERE trip_distance >= (SELECT q FROM t)) / count(*) AS long_share
+FROM taxi_trips GROUP BY pulocationid
+"""
