@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from farebox.functions.labels import batch_label
 from farebox.operators.latest import latest_per_key, merge_by_key
 from farebox.schema import CRM_DAY, CRM_KEY, CRM_SYNCED, CRM_VERSION, TRIPS
-from farebox.tables.catalog import overwrite_partitions
+from farebox.tables.catalog import DYNAMIC_OVERWRITE, overwrite_partitions
 
 EXPORT_DAY = "export_day"
 
@@ -46,7 +46,7 @@ def daily_extract(spark: SparkSession, trips: DataFrame, day: dt.date, out_table
     if TRIPS.label_column not in rows.columns:
         rows = rows.withColumn(TRIPS.label_column, batch_label(F.col("source_file")))
     rows = rows.withColumn(EXPORT_DAY, F.lit(day))
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {out_table} ({_sql_cols(rows)}) USING parquet PARTITIONED BY ({EXPORT_DAY})")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {out_table} ({_sql_cols(rows)}) USING parquet PARTITIONED BY ({EXPORT_DAY}) {DYNAMIC_OVERWRITE}")
     obs = Observation("extract")
     overwrite_partitions(rows.observe(obs, F.count(F.lit(1)).alias("rows")), out_table)
     if obs.get["rows"] == 0:
@@ -65,7 +65,7 @@ def _month(day_column: str):
 def create_target(spark: SparkSession, source: DataFrame, name: str, day_column: str = CRM_DAY) -> None:
     """Store ``source`` as the target table, partitioned by the month of ``day_column``."""
     rows = source.withColumn(PART, _month(day_column))
-    spark.sql(f"CREATE TABLE {name} ({_sql_cols(rows)}) USING parquet PARTITIONED BY ({PART})")
+    spark.sql(f"CREATE TABLE {name} ({_sql_cols(rows)}) USING parquet PARTITIONED BY ({PART}) {DYNAMIC_OVERWRITE}")
     rows.hint("rebalance", PART).write.insertInto(name)
 
 
@@ -90,21 +90,20 @@ def upsert_table(spark: SparkSession, target_table: str, delta: DataFrame, *, ke
     touched = new_months | old_months
     if not touched:
         return {"months": [], "rows": 0}
+    months = sorted(m for m in touched if m is not None)
+    in_scope = F.col(PART).isin(months) if months else F.lit(False)
     if None in touched:
-        scope = target  # a NULL day cannot be pruned to; merge the whole table
-    else:
-        scope = target.where(F.col(PART).isin(sorted(touched)))
-    merged = (merge_by_key(scope, winners, key, version, synced, columns=cols)
+        in_scope = in_scope | F.col(PART).isNull()  # records without a day sit in the default partition
+    # Checkpointed: the overwrite below replaces the very partitions this reads.
+    merged = (merge_by_key(target.where(in_scope), winners, key, version, synced, columns=cols)
               .withColumn(PART, _month(day_column)).checkpoint())
     out_months = {r[0] for r in merged.select(PART).distinct().collect()}
-    if None in touched:
-        merged.select(*target.columns).write.mode("overwrite").insertInto(target_table)
-    else:
-        overwrite_partitions(merged.select(*target.columns), target_table)
-        emptied = sorted(touched - out_months)
-        if emptied:
-            specs = ", ".join(f"PARTITION ({PART} = DATE'{m.isoformat()}')" for m in emptied)
-            spark.sql(f"ALTER TABLE {target_table} DROP IF EXISTS {specs}")
+    overwrite_partitions(merged.select(*target.columns), target_table)
+    emptied = touched - out_months
+    if emptied:
+        specs = ", ".join(f"PARTITION ({PART} = " + ("NULL" if m is None else f"DATE'{m.isoformat()}'") + ")"
+                          for m in sorted(emptied, key=lambda m: (m is None, m)))
+        spark.sql(f"ALTER TABLE {target_table} DROP IF EXISTS {specs}")
     return {"months": sorted(m for m in touched if m is not None), "rows": merged.count()}
 
 

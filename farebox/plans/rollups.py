@@ -23,7 +23,7 @@ from farebox.functions.labels import check_label
 from farebox.operators.rollup import bucket_rollup, merge_partials, trip_rollup
 from farebox.schema import TRIPS
 from farebox.sources.trip_files import restrict_to
-from farebox.tables.catalog import current_files
+from farebox.tables.catalog import DYNAMIC_OVERWRITE, current_files
 
 LABEL = TRIPS.label_column
 ROLLUP_COLUMNS = ["pulocationid", "bucket", "sum_pax", "high_pax", "sum_fare", "max_fare", "low_fare"]
@@ -41,8 +41,8 @@ def materialize_rollup(spark: SparkSession, fact_table: str, rollup_table: str)
 
 def _ensure(spark: SparkSession, rollup_table: str) -> tuple[str, str]:
     parts, ledger = f"{rollup_table}_parts", f"{rollup_table}_sources"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {parts} ({_ROLLUP_DDL}, {LABEL} string) USING parquet PARTITIONED BY ({LABEL})")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {ledger} (files array<string>, {LABEL} string) USING parquet PARTITIONED BY ({LABEL})")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {parts} ({_ROLLUP_DDL}, {LABEL} string) USING parquet PARTITIONED BY ({LABEL}) {DYNAMIC_OVERWRITE}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {ledger} (files array<string>, {LABEL} string) USING parquet PARTITIONED BY ({LABEL}) {DYNAMIC_OVERWRITE}")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {rollup_table} ({_ROLLUP_DDL}) USING parquet")
     return parts, ledger
 

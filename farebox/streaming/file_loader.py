@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from farebox.functions.labels import SEGMENT_PATTERN, monthly_file_name
 from farebox.schema import TRIPS, TableSpec
 from farebox.sources.trip_files import conform_all, file_report, restrict_to, valid_files
-from farebox.tables.catalog import create_table, overwrite_partitions, replace_batches
+from farebox.tables.catalog import DYNAMIC_OVERWRITE, create_table, overwrite_partitions, replace_batches
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +31,7 @@ REPORT_DDL = "filename string, row_count bigint, bad_rows bigint, status string,
 
 
 def ensure_report(spark: SparkSession, table: str) -> None:
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({REPORT_DDL}) USING parquet PARTITIONED BY (source_file)")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({REPORT_DDL}) USING parquet PARTITIONED BY (source_file) {DYNAMIC_OVERWRITE}")
 
 
 def _file_name(path: str) -> str:

@@ -17,9 +17,14 @@ from farebox.functions.labels import check_label
 from farebox.schema import TRIPS, TableSpec
 
 
+DYNAMIC_OVERWRITE = "OPTIONS (partitionOverwriteMode 'dynamic')"
+"""Storage option of every partitioned table farebox creates: an overwrite replaces
+only the partitions the new rows fall in, whatever the session's setting."""
+
+
 def create_table(spark: SparkSession, name: str, spec: TableSpec = TRIPS, *, partitioned: bool = True) -> None:
     """``CREATE TABLE IF NOT EXISTS`` with the declared columns, partitioned by label."""
-    part = f" PARTITIONED BY (`{spec.label_column}`)" if partitioned else ""
+    part = f" PARTITIONED BY (`{spec.label_column}`) {DYNAMIC_OVERWRITE}" if partitioned else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({spec.ddl()}) USING parquet{part}")
 
 
@@ -29,22 +34,19 @@ def _ordered(df: DataFrame, spec: TableSpec) -> DataFrame:
             .sortWithinPartitions(spec.label_column, spec.time_column))
 
 
-_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
-
-
 def overwrite_partitions(df: DataFrame, name: str) -> None:
     """Replace exactly the partitions of ``name`` that ``df`` has rows for.
 
-    ``insertInto`` takes the overwrite mode from the session, not from writer
-    options, so the session setting is switched to dynamic for this write.
+    ``insertInto`` ignores writer options, so the mode comes from the table's
+    own storage option (``DYNAMIC_OVERWRITE``), never from a session setting
+    that concurrent jobs share.  A table without it is refused, since an
+    overwrite would then replace every partition.
     """
-    conf = df.sparkSession.conf
-    previous = conf.get(_OVERWRITE_MODE)
-    conf.set(_OVERWRITE_MODE, "dynamic")
-    try:
-        df.write.mode("overwrite").insertInto(name)
-    finally:
-        conf.set(_OVERWRITE_MODE, previous)
+    storage = [r[1] for r in df.sparkSession.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+               if r[0] == "Storage Properties"]
+    if not storage or "partitionOverwriteMode=dynamic" not in storage[0]:
+        raise ValueError(f"{name} was not created with {DYNAMIC_OVERWRITE}")
+    df.write.mode("overwrite").insertInto(name)
 
 
 def _write(df: DataFrame, name: str, spec: TableSpec, overwrite: bool) -> int:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.time_bucket import DEFAULT_ORIGIN, bucket_start, time_bucket
 from farebox.schema import TRIPS
+from farebox.tables.catalog import DYNAMIC_OVERWRITE
 
 CHUNK = "chunk"
 TRIP_KEY_SETS = (("filename",), ("trip_distance",), ("pulocationid",),
@@ -40,7 +41,7 @@ def partition_by_time(spark: SparkSession, df: DataFrame, name: str, time_column
     """
     out = df.withColumn(CHUNK, time_bucket(F.col(time_column), width, origin))
     cols = ", ".join(f"`{c}` {_sql_type(out, c)}" for c in out.columns)
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (`{CHUNK}`)")
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (`{CHUNK}`) {DYNAMIC_OVERWRITE}")
     (out.hint("rebalance", CHUNK).sortWithinPartitions(CHUNK, time_column)
      .select(*out.columns).write.insertInto(name))
     return spark.table(name)

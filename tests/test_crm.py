@@ -96,3 +96,24 @@ def test_daily_extract_rewrites_only_its_day(spark, small_dir):
     assert spark.table(out).count() == first + second
     exports.daily_extract(spark, trips.limit(0), d1, out)
     assert spark.table(out).count() == second
+
+
+def test_a_record_leaves_the_null_day_partition(spark):
+    run = new_run(spark, "upsert_null")
+    table = run.table("crm")
+    exports.create_target(spark, spark.createDataFrame([target_row(7, None, "1.00", T), target_row(8, D1, "2.00", T)],
+                                                       TARGET), table)
+    later = T + dt.timedelta(days=1)
+    exports.upsert_table(spark, table, spark.createDataFrame([delta_row(7, later, D2, "3.00")], DELTA))
+    got = {r["trip_ref"]: r for r in exports.read_target(spark, table, crm.CRM_COLUMNS).collect()}
+    assert len(got) == 2 and got[7]["pickup_day"] == D2 and got[7]["fare_amount"] == Decimal("3.00")
+
+
+def test_overwrite_refuses_a_table_without_the_option(spark):
+    from farebox.tables.catalog import overwrite_partitions
+
+    run = new_run(spark, "plain_table")
+    name = run.table("plain")
+    spark.sql(f"CREATE TABLE {name} (a int, p string) USING parquet PARTITIONED BY (p)")
+    with pytest.raises(ValueError):
+        overwrite_partitions(spark.createDataFrame([(1, "x")], "a int, p string"), name)
