@@ -45,6 +45,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def wall_clock(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal for a naive wall-clock time.
+
+    ``lit(datetime)`` makes a zoned timestamp, and casting it to
+    ``timestamp_ntz`` shifts it by the session time zone; going through its
+    text keeps the wall-clock fields as they are.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def time_bucket(ts: Column | str, width: str | dt.timedelta = "1 day", origin: dt.datetime = DEFAULT_ORIGIN) -> Column:
     """Start of the ``width`` period holding ``ts``, as ``timestamp_ntz``.
 
@@ -70,7 +80,7 @@ def time_bucket(ts: Column | str, width: str | dt.timedelta = "1 day", origin: d
         floored = sod - F.pmod(sod, F.lit(step))
         return F.to_date(t).cast("timestamp_ntz") + F.make_dt_interval(secs=floored.cast("decimal(18,6)"))
     # General case: exact seconds since the origin as a decimal, then floor.
-    origin_lit = F.lit(origin).cast("timestamp_ntz")
+    origin_lit = wall_clock(origin)
     secs = (t - origin_lit).cast("decimal(24,6)")
     width_secs = F.lit(w.total_seconds()).cast("decimal(24,6)")
     return t - F.make_dt_interval(secs=F.pmod(secs, width_secs).cast("decimal(18,6)"))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.labels import batch_label
+from farebox.functions.time_bucket import wall_clock
 from farebox.operators.latest import latest_per_key, merge_by_key
 from farebox.schema import CRM_DAY, CRM_KEY, CRM_SYNCED, CRM_VERSION, TRIPS
 from farebox.tables.catalog import DYNAMIC_OVERWRITE, overwrite_partitions
@@ -41,8 +42,7 @@ def daily_extract(spark: SparkSession, trips: DataFrame, day: dt.date, out_table
     """
     start = dt.datetime.combine(day, dt.time(0))
     t = F.col(time_column)
-    rows = trips.where((t >= F.lit(start).cast("timestamp_ntz"))
-                       & (t < F.lit(start + dt.timedelta(days=1)).cast("timestamp_ntz")))
+    rows = trips.where((t >= wall_clock(start)) & (t < wall_clock(start + dt.timedelta(days=1))))
     if TRIPS.label_column not in rows.columns:
         rows = rows.withColumn(TRIPS.label_column, batch_label(F.col("source_file")))
     rows = rows.withColumn(EXPORT_DAY, F.lit(day))

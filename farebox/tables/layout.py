@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.time_bucket import DEFAULT_ORIGIN, bucket_start, time_bucket
+from farebox.functions.time_bucket import DEFAULT_ORIGIN, bucket_start, time_bucket, wall_clock
 from farebox.schema import TRIPS
 from farebox.tables.catalog import DYNAMIC_OVERWRITE
 
@@ -58,8 +58,8 @@ def read_time_range(spark: SparkSession, name: str, start: dt.datetime, end: dt.
     first = bucket_start(start, width, origin)
     t = F.col(time_column)
     return (spark.table(name)
-            .where((F.col(CHUNK) >= F.lit(first).cast("timestamp_ntz")) & (F.col(CHUNK) < F.lit(end).cast("timestamp_ntz")))
-            .where((t >= F.lit(start).cast("timestamp_ntz")) & (t < F.lit(end).cast("timestamp_ntz")))
+            .where((F.col(CHUNK) >= wall_clock(first)) & (F.col(CHUNK) < wall_clock(end)))
+            .where((t >= wall_clock(start)) & (t < wall_clock(end)))
             .drop(CHUNK))
 
 

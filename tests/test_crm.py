@@ -117,3 +117,17 @@ def test_overwrite_refuses_a_table_without_the_option(spark):
     spark.sql(f"CREATE TABLE {name} (a int, p string) USING parquet PARTITIONED BY (p)")
     with pytest.raises(ValueError):
         overwrite_partitions(spark.createDataFrame([(1, "x")], "a int, p string"), name)
+
+
+def test_daily_extract_ignores_the_session_zone(spark, small_dir):
+    trips = labelled_trips(spark, small_dir)
+    day = dt.date(2023, 3, 12)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = exports.daily_extract(spark, trips, day, new_run(spark, "extract_tz").table("export")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    expected = [r for r in trips.collect() if r["tpep_pickup_datetime"] is not None
+                and r["tpep_pickup_datetime"].date() == day]
+    assert bag([tuple(r)[:-1] for r in got]) == bag(expected) and expected

@@ -189,3 +189,18 @@ def test_a_hot_batch_spreads_over_tasks(spark, small_dir, run):
     files = catalog.current_files(spark, t)
     assert len(files["22-01"]) > 1  # split by adaptive execution, not written by one task
     assert bag(spark.table(t).collect()) == bag(hot.collect())
+
+
+def test_time_range_read_ignores_the_session_zone(spark, small_dir, run):
+    src = trips(spark, small_dir)
+    partition_by_time(spark, src, run.table("by_week_tz"))
+    start, end = dt.datetime(2023, 3, 12), dt.datetime(2023, 3, 13)  # a daylight-saving change in New York
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = bag(read_time_range(spark, run.table("by_week_tz"), start, end).collect())
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert bag(read_time_range(spark, run.table("by_week_tz"), start, end).collect()) == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert sum(utc.values()) > 0

@@ -50,9 +50,15 @@ stamps = st.datetimes(min_value=dt.datetime(1990, 1, 1), max_value=dt.datetime(2
 @settings(max_examples=10, deadline=None)
 @given(st.lists(stamps, min_size=1, max_size=20),
        st.sampled_from(["1 day", "7 days", "15 minutes", "1 hour", "90 minutes", "3 days"]),
-       st.sampled_from([dt.datetime(2000, 1, 3), dt.datetime(2000, 1, 3, 7, 30)]))
-def test_matches_python_arithmetic(spark, values, width, origin):
-    assert buckets(spark, values, width, origin) == [bucket_start(v, width, origin) for v in values]
+       st.sampled_from([dt.datetime(2000, 1, 3), dt.datetime(2000, 1, 3, 7, 30)]),
+       st.sampled_from(["UTC", "America/New_York", "Asia/Kolkata"]))
+def test_matches_python_arithmetic(spark, values, width, origin, zone):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        assert buckets(spark, values, width, origin) == [bucket_start(v, width, origin) for v in values]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
 
 
 def test_bad_width():
