@@ -26,7 +26,7 @@ from farebox.operators.batches import batch_row_counts, loaded_label_set
 from farebox.schema import TRIPS, TableSpec
 from farebox.sources.manifest import month_manifest
 from farebox.sources.staging import availability
-from farebox.sources.trip_files import SOURCE_FILE, file_report, restrict_to
+from farebox.sources.trip_files import SOURCE_FILE, file_report, guarded, restrict_to
 from farebox.tables.catalog import append_rows, create_table, delete_batch, replace_batches
 
 log = logging.getLogger(__name__)
@@ -76,7 +76,7 @@ def load_months(spark: SparkSession, table: str, candidates: DataFrame, listing:
     for name in rejected:
         log.warning("rejected %s: %d rows break the declared schema", name, per_file[name]["bad_rows"])
     with_rows = [m["file_name"] for m in valid if m["file_name"] in per_file]
-    rows = restrict_to(scoped, SOURCE_FILE, with_rows).select(*spec.names)
+    rows = guarded(restrict_to(scoped, SOURCE_FILE, with_rows)).select(*spec.names)
     before = batch_row_counts(spark.table(table)) if method == "replace" else {}
     written = 0
     if with_rows:

@@ -121,11 +121,21 @@ def valid_files(report: DataFrame) -> tuple[list[str], list[str]]:
     return valid, rejected
 
 
+def guarded(rows: DataFrame) -> DataFrame:
+    """Fail the job, naming the file, if a row of a file judged valid breaks the schema.
+
+    Files are judged in one pass and read again to be written; should a file
+    change in between, the write fails instead of loading part of it.
+    """
+    message = F.concat(F.lit("a row of "), F.col(SOURCE_FILE), F.lit(" breaks the declared schema"))
+    return rows.where(F.assert_true(F.col(ROW_OK), message).isNull())
+
+
 def valid_rows(candidates: DataFrame, report: DataFrame | None = None, spec: TableSpec = TRIPS) -> DataFrame:
     """The declared columns of every row of every valid file, repeats kept."""
     rep = report if report is not None else file_report(candidates, spec)
     good, _ = valid_files(rep)
-    return restrict_to(candidates, SOURCE_FILE, good).select(*spec.names)
+    return guarded(restrict_to(candidates, SOURCE_FILE, good)).select(*spec.names)
 
 
 def read_trip_files(spark: SparkSession, paths: list[str], spec: TableSpec = TRIPS) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farebox.functions.labels import SEGMENT_PATTERN, monthly_file_name
 from farebox.schema import TRIPS, TableSpec
-from farebox.sources.trip_files import conform_all, file_report, restrict_to, valid_files
+from farebox.sources.trip_files import conform_all, file_report, guarded, restrict_to, valid_files
 from farebox.tables.catalog import DYNAMIC_OVERWRITE, create_table, overwrite_partitions, replace_batches
 
 log = logging.getLogger(__name__)
@@ -59,7 +59,7 @@ def load_landed_files(spark: SparkSession, paths: list[str], table: str, report_
     for name in bad:
         log.warning("landed file %s rejected", name)
     if good:
-        replace_batches(restrict_to(candidates, "source_file", good).select(*spec.names), table, spec)
+        replace_batches(guarded(restrict_to(candidates, "source_file", good)).select(*spec.names), table, spec)
     by_name = {_file_name(p): p for p in paths}
     rows = [(r[spec.label_column], int(r["row_count"]), int(r["bad_rows"]),
              "loaded" if r["status"] == "valid" else "rejected", by_name.get(r["source_file"]), r["source_file"])

@@ -78,3 +78,15 @@ def test_one_bad_row_rejects_its_whole_file(spark):
 def test_unmonthly_name_has_no_label(spark):
     df = spark.createDataFrame([new_row("green_tripdata_2023-01.parquet")], NEW)
     assert conform(df).first()["filename"] is None
+
+
+def test_a_file_that_turns_bad_after_judging_fails_the_write(spark):
+    import pytest
+
+    from farebox.sources.trip_files import guarded
+
+    good = conform_all([spark.createDataFrame([new_row("yellow_tripdata_2023-01.parquet")], NEW)])
+    bad = conform_all([spark.createDataFrame([new_row("yellow_tripdata_2023-01.parquet", store_and_fwd_flag="YY")], NEW)])
+    assert guarded(good).count() == 1
+    with pytest.raises(Exception, match="yellow_tripdata_2023-01.parquet"):
+        guarded(bad).collect()
