@@ -22,12 +22,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.operators.batches import batch_row_counts, loaded_label_set
+from farebox.operators.batches import batch_row_counts
 from farebox.schema import TRIPS, TableSpec
 from farebox.sources.manifest import month_manifest
 from farebox.sources.staging import availability
 from farebox.sources.trip_files import SOURCE_FILE, file_report, guarded, restrict_to
-from farebox.tables.catalog import append_rows, create_table, delete_batch, replace_batches
+from farebox.tables.catalog import append_rows, create_table, delete_batch, replace_batches, stored_labels
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +45,7 @@ class LoadResult:
 
 def _plan(spark: SparkSession, table: str, listing: DataFrame, start_year: int, end_year: int):
     manifest = month_manifest(spark, start_year, end_year)
-    loaded = loaded_label_set(spark.table(table))  # once, before anything is fetched
+    loaded = stored_labels(spark, table)  # once, before anything is fetched; from the file listing
     months = availability(manifest, listing).orderBy("filename").collect()
     return months, loaded
 
@@ -77,7 +77,8 @@ def load_months(spark: SparkSession, table: str, candidates: DataFrame, listing:
         log.warning("rejected %s: %d rows break the declared schema", name, per_file[name]["bad_rows"])
     with_rows = [m["file_name"] for m in valid if m["file_name"] in per_file]
     rows = guarded(restrict_to(scoped, SOURCE_FILE, with_rows)).select(*spec.names)
-    before = batch_row_counts(spark.table(table)) if method == "replace" else {}
+    labels = [m["filename"] for m in months]
+    before = batch_row_counts(restrict_to(spark.table(table), spec.label_column, labels)) if method == "replace" else {}
     written = 0
     if with_rows:
         try:
@@ -88,7 +89,7 @@ def load_months(spark: SparkSession, table: str, candidates: DataFrame, listing:
         for m in valid:
             if m["file_name"] not in per_file and m["filename"] in before:
                 delete_batch(spark, table, m["filename"], spec)  # an empty file empties its batch
-        after = batch_row_counts(spark.table(table))
+        after = batch_row_counts(restrict_to(spark.table(table), spec.label_column, labels))
     report = []
     for m in months:
         label, name = m["filename"], m["file_name"]

@@ -93,6 +93,16 @@ def run_sql(spark: SparkSession, statement: str, args: dict | None = None) -> Da
     return spark.sql(statement, args=args or None)
 
 
+def stored_labels(spark: SparkSession, name: str, spec: TableSpec = TRIPS) -> set[str]:
+    """Labels with at least one row, from the file listing: no data is read.
+
+    Writes never leave a data file without rows, so a label is loaded exactly
+    when its partition holds a file; a truncated or dropped batch has none,
+    even if the catalog still lists its partition.
+    """
+    return {label for label in current_files(spark, name, spec) if label is not None}
+
+
 def current_files(spark: SparkSession, name: str, spec: TableSpec = TRIPS) -> dict[str, list[str]]:
     """Data files of each label partition, from the file listing (no data read)."""
     from urllib.parse import unquote
@@ -102,5 +112,7 @@ def current_files(spark: SparkSession, name: str, spec: TableSpec = TRIPS) -> di
     for path in spark.table(name).inputFiles():
         parts = [unquote(p) for p in path.split("/")]
         label = next((p[len(prefix):] for p in parts if p.startswith(prefix)), None)
+        if label == "__HIVE_DEFAULT_PARTITION__":
+            label = None
         out.setdefault(label, []).append(path.rsplit("/", 1)[-1])
     return {k: sorted(v) for k, v in out.items()}

@@ -108,6 +108,10 @@ def test_delete_and_truncate(spark, small_dir, run):
         catalog.delete_batch(spark, t, "23-05' OR '1'='1")
     catalog.truncate_table(spark, t)
     assert spark.table(t).count() == 0 and spark.table(t).columns == TRIPS.names
+    assert catalog.stored_labels(spark, t) == set()
+    rerun = load_months(spark, t, trip_candidates(spark, small_dir), read(spark, small_dir, "source_listing"), 2023, 2023)
+    assert "skipped" not in {r["status"] for r in rerun.report.collect()}
+    assert spark.table(t).count() == n
 
 
 def test_refresh_equals_rollup_after_changes_and_crashes(spark, small_dir, run):
