@@ -30,4 +30,4 @@ def assert_same_bag(spark_rows, other_rows, columns=None, limit: int = 5) -> Non
         only_a = list((a - b).items())[:limit]
         only_b = list((b - a).items())[:limit]
         raise AssertionError(f"bags differ ({sum(a.values())} vs {sum(b.values())} rows)\n"
-                             f"columns: {columns}\nonly in job: {only_a}\nonly in reference: {only_b}")
+                             f"columns: {columns}\nonly in job: {only_a}\nonly in the statement: {only_b}")

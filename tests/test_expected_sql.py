@@ -1,4 +1,4 @@
-"""Every job with a reference statement returns exactly the statement's rows."""
+"""Every job with a stated SQL result returns exactly the statement's rows."""
 
 from __future__ import annotations
 
@@ -25,12 +25,12 @@ def _cases():
 
 
 @pytest.mark.parametrize("job,sql", _cases())
-def test_job_matches_reference_sql(spark, sf_dir, duck_sf, job, sql):
+def test_job_matches_its_sql(spark, sf_dir, duck_sf, job, sql):
     _compare(job(spark, sf_dir), duck_sf, sql)
 
 
 @pytest.mark.parametrize("job,sql", _cases())
-def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+def test_job_matches_its_sql_on_odd_rows(spark, odd_dir, job, sql):
     _compare(job(spark, odd_dir), duck(odd_dir), sql)
 
 
