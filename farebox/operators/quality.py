@@ -34,36 +34,34 @@ def batch_quality_summary(trips: DataFrame, time_column: str = TRIPS.time_column
                           label_column: str = TRIPS.label_column) -> DataFrame:
     """Per label: rows, rows outside the label's month, NULL times, repeats, time range.
 
-    Counting repeats exactly needs every identical row in one place, but
-    shuffling whole rows would move the whole table.  Instead rows are grouped
-    by label and a 128-bit fingerprint (two independent 64-bit hashes of all
-    columns), which carries the other statistics along; only the rows whose
-    fingerprint occurs more than once are then grouped on all their columns,
-    NULLs equal, to count distinct rows exactly.  Distinct fingerprints are
-    distinct rows, so the count is exact; both aggregates combine map-side, so
-    a third of all rows being copies of one row costs one entry per task.
+    The counts and the time range are one aggregate per label (a row per label
+    per task crosses the shuffle).  Counting repeats exactly needs identical
+    rows in one place, but shuffling whole rows would move the whole table:
+    rows are grouped instead by label and a 128-bit fingerprint (two
+    independent 64-bit hashes of all columns), and only the rows whose
+    fingerprint occurs more than once are grouped on all their columns, NULLs
+    equal.  Distinct fingerprints are distinct rows, so the count is exact;
+    every aggregate combines map-side, so a third of all rows being copies of
+    one row costs one entry per task.
     """
     cols = [F.col(f"`{c}`") for c in trips.columns]
-    fp = [F.xxhash64(*cols).alias("_h1"), F.xxhash64(F.lit("farebox"), *cols).alias("_h2")]
     keys = [label_column, "_h1", "_h2"]
     ts = F.col(time_column)
-    groups = (trips.select("*", *fp).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count(F.when(_outside_label_month(time_column, label_column), True)).alias("_out"),
-        F.count(F.when(ts.isNull(), True)).alias("_nul"),
-        F.min(ts).alias("_min"), F.max(ts).alias("_max")))
-    shared = groups.where(F.col("_n") > 1).select(*[F.col(k).alias(f"_s{k}") for k in keys])
-    tagged = trips.select("*", *fp)
+    stats = trips.groupBy(label_column).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count(F.when(_outside_label_month(time_column, label_column), True)).alias("outside_month_rows"),
+        F.count(F.when(ts.isNull(), True)).alias("null_pickup_rows"),
+        F.min(ts).alias("min_pickup"), F.max(ts).alias("max_pickup"))
+    tagged = trips.select("*", F.xxhash64(*cols).alias("_h1"), F.xxhash64(F.lit("farebox"), *cols).alias("_h2"))
+    shared = (tagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+              .select(*[F.col(k).alias(f"_s{k}") for k in keys]))
     same = (tagged[label_column].eqNullSafe(shared[f"_s{label_column}"])
             & (tagged["_h1"] == shared["_s_h1"]) & (tagged["_h2"] == shared["_s_h2"]))
     candidates = tagged.join(shared, same, "left_semi").drop("_h1", "_h2")
-    exact = (candidates.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("_c"))
-             .groupBy(label_column).agg(F.sum(F.col("_c") - 1).alias("_rep")))
-    per_label = groups.groupBy(label_column).agg(
-        F.sum("_n").alias("row_count"), F.sum("_out").alias("outside_month_rows"),
-        F.sum("_nul").alias("null_pickup_rows"), F.min("_min").alias("min_pickup"), F.max("_max").alias("max_pickup"))
-    joined = per_label.join(exact, per_label[label_column].eqNullSafe(exact[label_column]), "left")
+    repeats = (candidates.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("_c"))
+               .groupBy(label_column).agg(F.sum(F.col("_c") - 1).alias("_rep")))
+    joined = stats.join(repeats, stats[label_column].eqNullSafe(repeats[label_column]), "left")
     return joined.select(
-        per_label[label_column].alias(label_column),
+        stats[label_column].alias(label_column),
         *[F.col(c).cast("bigint").alias(c) for c in ("row_count", "outside_month_rows", "null_pickup_rows")],
         F.coalesce(F.col("_rep"), F.lit(0)).cast("bigint").alias("repeated_rows"), "min_pickup", "max_pickup")
