@@ -18,11 +18,11 @@ back after, so a crash in between is seen as stale next time.
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from farebox.functions.labels import check_label
 from farebox.operators.rollup import bucket_rollup, merge_partials, trip_rollup
 from farebox.schema import TRIPS
-from farebox.sources.trip_files import restrict_to
 from farebox.tables.catalog import DYNAMIC_OVERWRITE, current_files
 
 LABEL = TRIPS.label_column
@@ -47,27 +47,38 @@ def _ensure(spark: SparkSession, rollup_table: str) -> tuple[str, str]:
     return parts, ledger
 
 
-def _drop(spark: SparkSession, table: str, labels: list[str]) -> None:
-    """Drop the label partitions of ``table`` in one statement."""
+def _drop(spark: SparkSession, table: str, labels: list[str | None]) -> None:
+    """Drop the label partitions of ``table`` (NULL: the default partition) in one statement."""
     if labels:
-        specs = ", ".join(f"PARTITION ({LABEL} = '{check_label(label)}')" for label in labels)
+        specs = ", ".join(f"PARTITION ({LABEL} = " + ("NULL" if label is None else f"'{check_label(label)}'") + ")"
+                          for label in labels)
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
 
 
+def _label_order(label: str | None) -> tuple[bool, str]:
+    return label is None, label or ""
+
+
+def _in_labels(labels: list[str | None]):
+    named = [label for label in labels if label is not None]
+    cond = F.col(LABEL).isin(named) if named else F.lit(False)
+    return cond | F.col(LABEL).isNull() if None in labels else cond
+
+
 def refresh_rollup(spark: SparkSession, fact_table: str, rollup_table: str) -> dict[str, list[str]]:
     """Bring ``rollup_table`` up to date with ``fact_table``; returns what changed."""
     parts, ledger = _ensure(spark, rollup_table)
     current = current_files(spark, fact_table)
     recorded = {r[LABEL]: list(r["files"]) for r in spark.table(ledger).collect()}
     stored = {r[0] for r in spark.table(parts).select(LABEL).distinct().collect()}
-    changed = sorted(label for label, files in current.items() if recorded.get(label) != files)
-    removed = sorted(label for label in recorded if label not in current)
+    changed = sorted((label for label, files in current.items() if recorded.get(label) != files), key=_label_order)
+    removed = sorted((label for label in recorded if label not in current), key=_label_order)
     if changed:
         # Ledger entries go first and come back last: a crash anywhere in
         # between leaves the label unrecorded, so the next refresh redoes it.
         _drop(spark, ledger, [label for label in changed if label in recorded])
         _drop(spark, parts, [label for label in changed if label in stored])
-        fact = restrict_to(spark.table(fact_table), LABEL, changed)
+        fact = spark.table(fact_table).where(_in_labels(changed))
         bucket_rollup(fact, extra_keys=[LABEL]).select(*ROLLUP_COLUMNS, LABEL).write.insertInto(parts)
         rows = [(current[label], label) for label in changed]
         spark.createDataFrame(rows, f"files array<string>, {LABEL} string").write.insertInto(ledger)

@@ -208,3 +208,17 @@ def test_time_range_read_ignores_the_session_zone(spark, small_dir, run):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert sum(utc.values()) > 0
+
+
+def test_refresh_handles_a_batch_without_a_label(spark, small_dir, run):
+    rows = labelled_trips(spark, small_dir).limit(300)
+    rows = rows.withColumn("filename", F.when(F.col("vendorid") == 1, F.lit(None)).otherwise(F.col("filename")))
+    spec = spec_of(rows)
+    t, r = run.table("trips_nl"), run.table("rollup_nl")
+    catalog.create_table(spark, t, spec)
+    catalog.append_rows(rows.checkpoint(), t, spec)
+    assert None in refresh_rollup(spark, t, r)["changed"]
+    assert bag(spark.table(r).collect()) == bag(trip_rollup(spark.table(t)).collect())
+    spark.sql(f"ALTER TABLE {t} DROP PARTITION (filename = NULL)")
+    assert refresh_rollup(spark, t, r)["removed"] == [None]
+    assert bag(spark.table(r).collect()) == bag(trip_rollup(spark.table(t)).collect())
