@@ -55,6 +55,11 @@ def _drop(spark: SparkSession, table: str, labels: list[str | None]) -> None:
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
 
 
+def changed_rows(spark: SparkSession, fact_table: str, labels: list[str | None]):
+    """The fact rows of the given labels only: a partition filter, so other batches are not read."""
+    return spark.table(fact_table).where(_in_labels(labels))
+
+
 def _label_order(label: str | None) -> tuple[bool, str]:
     return label is None, label or ""
 
@@ -78,7 +83,7 @@ def refresh_rollup(spark: SparkSession, fact_table: str, rollup_table: str) -> d
         # between leaves the label unrecorded, so the next refresh redoes it.
         _drop(spark, ledger, [label for label in changed if label in recorded])
         _drop(spark, parts, [label for label in changed if label in stored])
-        fact = spark.table(fact_table).where(_in_labels(changed))
+        fact = changed_rows(spark, fact_table, changed)
         bucket_rollup(fact, extra_keys=[LABEL]).select(*ROLLUP_COLUMNS, LABEL).write.insertInto(parts)
         rows = [(current[label], label) for label in changed]
         spark.createDataFrame(rows, f"files array<string>, {LABEL} string").write.insertInto(ledger)
