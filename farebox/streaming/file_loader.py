@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farebox.functions.labels import SEGMENT_PATTERN, monthly_file_name
 from farebox.schema import TRIPS, TableSpec
-from farebox.sources.trip_files import conform_all, file_report, guarded, restrict_to, valid_files
+from farebox.sources.trip_files import conform_all, file_report, guarded, restrict_to
 from farebox.tables.catalog import DYNAMIC_OVERWRITE, create_table, overwrite_partitions, replace_batches
 
 log = logging.getLogger(__name__)
@@ -54,16 +54,17 @@ def load_landed_files(spark: SparkSession, paths: list[str], table: str, report_
         name = monthly_file_name(path)
         layouts.append(raw.withColumn("source_file", F.when(name != "", name).otherwise(F.col("_metadata.file_name"))))
     candidates = conform_all(layouts, spec)
-    report = file_report(candidates, spec).checkpoint()
-    good, bad = valid_files(report)
-    for name in bad:
-        log.warning("landed file %s rejected", name)
+    verdicts = file_report(candidates, spec).collect()  # one row per landed file of this batch
+    good = sorted(r["source_file"] for r in verdicts if r["status"] == "valid")
+    for r in verdicts:
+        if r["status"] != "valid":
+            log.warning("landed file %s rejected: %d rows break the declared schema", r["source_file"], r["bad_rows"])
     if good:
         replace_batches(guarded(restrict_to(candidates, "source_file", good)).select(*spec.names), table, spec)
     by_name = {_file_name(p): p for p in paths}
     rows = [(r[spec.label_column], int(r["row_count"]), int(r["bad_rows"]),
              "loaded" if r["status"] == "valid" else "rejected", by_name.get(r["source_file"]), r["source_file"])
-            for r in report.collect()]
+            for r in verdicts]
     out = spark.createDataFrame(rows, REPORT_DDL)
     overwrite_partitions(out, report_table)
     return out
