@@ -12,7 +12,7 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 9) + 0.0
+        return v + 0.0  # exact; only -0.0 and 0.0 are made equal
     if isinstance(v, decimal.Decimal):
         return decimal.Decimal(v).normalize() if v == v else "nan"
     if isinstance(v, dt.datetime):
