@@ -1,9 +1,10 @@
 """The whole monthly run: create, load, cluster, and bring the rollup up to date.
 
 ``run_pipeline`` creates the typed trip table if absent, loads the months of a
-year range (Skip or Replace), writes the clustered read copies, refreshes the
-stored pickup rollup from the changed batches only, and returns the per-month
-report together with the run's duration.
+year range (Skip or Replace), writes the clustered read copies (kept as they
+are when the load changed no file), refreshes the stored pickup rollup from the
+changed batches only, and returns the per-month report together with the
+run's duration.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from farebox.plans.ingest import LoadResult, ensure_table, load_months
 from farebox.plans.rollups import refresh_rollup
 from farebox.schema import ROLLUP_TABLE, TRIPS
-from farebox.tables.layout import cluster_copies
+from farebox.tables.catalog import current_files
+from farebox.tables.layout import TRIP_KEY_SETS, cluster_copies, copy_name
 
 log = logging.getLogger(__name__)
 
@@ -38,10 +40,17 @@ def run_pipeline(spark: SparkSession, database: str, candidates: DataFrame, list
     t0 = time.time()
     table = f"{database}.{table_name}"
     ensure_table(spark, table)
+    before = current_files(spark, table)
     load = load_months(spark, table, candidates, listing, start_year, end_year, method)
     copies: list[str] = []
     if cluster:
-        copies = cluster_copies(spark, spark.table(table), table)
+        names = [copy_name(table, keys) for keys in TRIP_KEY_SETS]
+        unchanged = current_files(spark, table) == before
+        if unchanged and all(spark.catalog.tableExists(n) for n in names):
+            log.info("trip table unchanged: clustered copies kept")
+            copies = names
+        else:
+            copies = cluster_copies(spark, spark.table(table), table)
     changes = refresh_rollup(spark, table, f"{database}.{rollup_name}")
     seconds = time.time() - t0
     log.info("run %s..%s finished in %.1f s", start_year, end_year, seconds)

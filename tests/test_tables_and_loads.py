@@ -222,3 +222,18 @@ def test_refresh_handles_a_batch_without_a_label(spark, small_dir, run):
     spark.sql(f"ALTER TABLE {t} DROP PARTITION (filename = NULL)")
     assert refresh_rollup(spark, t, r)["removed"] == [None]
     assert bag(spark.table(r).collect()) == bag(trip_rollup(spark.table(t)).collect())
+
+
+def test_pipeline_rerun_keeps_copies_and_rollup(spark, small_dir, run):
+    from farebox.plans.pipeline import run_pipeline
+
+    cand, listing = trip_candidates(spark, small_dir), read(spark, small_dir, "source_listing")
+    first = run_pipeline(spark, run.database, cand, listing, 2022, 2023)
+    copy_files = {n: sorted(spark.table(n).inputFiles()) for n in first.copies}
+    second = run_pipeline(spark, run.database, cand, listing, 2022, 2023)
+    assert {r["status"] for r in second.report.collect()} <= {"skipped", "missing", "rejected"}
+    assert {n: sorted(spark.table(n).inputFiles()) for n in second.copies} == copy_files
+    assert second.rollup_changes == {"changed": [], "removed": []}
+    table = f"{run.database}.{TRIPS.name}"
+    assert bag(spark.table(f"{run.database}.yellow_taxi_trips_pickup_loc").collect()) == \
+        bag(trip_rollup(spark.table(table)).collect())
