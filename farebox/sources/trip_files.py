@@ -132,10 +132,14 @@ def guarded(rows: DataFrame) -> DataFrame:
 
 
 def valid_rows(candidates: DataFrame, report: DataFrame | None = None, spec: TableSpec = TRIPS) -> DataFrame:
-    """The declared columns of every row of every valid file, repeats kept."""
+    """The declared columns of every row of every valid file, repeats kept.
+
+    For reading: later passes prune to the columns they use.  Writers add
+    ``guarded``, which needs every column's check.
+    """
     rep = report if report is not None else file_report(candidates, spec)
     good, _ = valid_files(rep)
-    return guarded(restrict_to(candidates, SOURCE_FILE, good)).select(*spec.names)
+    return restrict_to(candidates, SOURCE_FILE, good).select(*spec.names)
 
 
 def read_trip_files(spark: SparkSession, paths: list[str], spec: TableSpec = TRIPS) -> DataFrame:
