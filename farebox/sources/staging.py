@@ -32,18 +32,26 @@ def _fetch_batches(staging_dir: str):
     if "://" not in base:
         base = "file://" + base
 
+    def uri(path: str) -> str:
+        import re
+
+        if re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:/[^/]", path):  # Hadoop's scheme:/path
+            scheme, rest = path.split(":", 1)
+            return f"{scheme}://{rest}"
+        return path if "://" in path else "file://" + path
+
     def copy(url: str, dest: str) -> None:
         import urllib.request
 
         from pyarrow import fs
 
-        dst_fs, dst_path = fs.FileSystem.from_uri(dest)
+        dst_fs, dst_path = fs.FileSystem.from_uri(uri(dest))
         if url.startswith(("http://", "https://")):
             with urllib.request.urlopen(url, timeout=60) as resp, dst_fs.open_output_stream(dst_path) as out:
                 while chunk := resp.read(1 << 20):
                     out.write(chunk)
             return
-        src_fs, src_path = fs.FileSystem.from_uri(url if "://" in url else "file://" + url)
+        src_fs, src_path = fs.FileSystem.from_uri(uri(url))
         kind = src_fs.get_file_info(src_path).type
         if kind == fs.FileType.NotFound:
             raise FileNotFoundError(url)

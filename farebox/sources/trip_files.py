@@ -142,20 +142,65 @@ def valid_rows(candidates: DataFrame, report: DataFrame | None = None, spec: Tab
     return restrict_to(candidates, SOURCE_FILE, good).select(*spec.names)
 
 
+def _footer_reader():
+    """Per-partition reader of Parquet footers; self-contained for executors."""
+
+    def uri(path: str) -> str:
+        import re
+
+        if re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:/[^/]", path):  # Hadoop's scheme:/path
+            scheme, rest = path.split(":", 1)
+            return f"{scheme}://{rest}"
+        return path if "://" in path else "file://" + path
+
+    def run(batches):
+        import pandas as pd
+        import pyarrow.parquet as pq
+        from pyarrow import fs
+
+        for pdf in batches:
+            layouts = []
+            for path in pdf["path"]:
+                filesystem, where = fs.FileSystem.from_uri(uri(path))
+                info = filesystem.get_file_info(where)
+                if info.type == fs.FileType.Directory:  # a folder written by Spark: its first data file
+                    found = filesystem.get_file_info(fs.FileSelector(where, recursive=True))
+                    where = sorted(f.path for f in found if f.path.endswith(".parquet")
+                                   and not f.base_name.startswith(("_", ".")))[0]
+                with filesystem.open_input_file(where) as handle:
+                    schema = pq.read_schema(handle)
+                layouts.append(", ".join(f"{f.name}: {f.type}" for f in schema))
+            yield pd.DataFrame({"path": pdf["path"], "layout": layouts})
+    return run
+
+
+def group_by_layout(spark: SparkSession, paths: list[str]) -> list[list[str]]:
+    """Group Parquet files (or Spark-written folders) by physical schema.
+
+    The footers are read on executors in one job, a task per batch of paths,
+    so thousands of files cost one pass; only a path and a schema string per
+    file come back.
+    """
+    if not paths:
+        return []
+    parts = max(1, min(len(paths), spark.sparkContext.defaultParallelism))
+    listing = spark.createDataFrame([(p,) for p in paths], "path string").repartition(parts)
+    groups: dict[str, list[str]] = {}
+    for r in listing.mapInPandas(_footer_reader(), "path string, layout string").collect():
+        groups.setdefault(r["layout"], []).append(r["path"])
+    return [sorted(g) for _, g in sorted(groups.items())]
+
+
 def read_trip_files(spark: SparkSession, paths: list[str], spec: TableSpec = TRIPS) -> DataFrame:
     """Read monthly files with drifting layouts into one conformed candidate set.
 
-    Files are grouped by physical schema (one footer read each, on the driver,
-    bounded by the number of files); each group is one Parquet scan, conformed
-    separately, and the groups are unioned by name.  ``source_file`` is the
-    monthly file name found in each row's path.
+    Files are grouped by physical schema (``group_by_layout``); each group is
+    one Parquet scan, conformed separately, and the groups are unioned by name.
+    ``source_file`` is the monthly file name found in each row's path.
     """
     from farebox.functions.labels import monthly_file_name
 
-    groups: dict[str, list[str]] = {}
-    for p in paths:
-        schema = spark.read.parquet(p).schema
-        groups.setdefault(schema.json(), []).append(p)
+    groups = {i: g for i, g in enumerate(group_by_layout(spark, paths))}
     layouts = []
     for group in groups.values():
         raw = spark.read.parquet(*group)

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farebox.functions.labels import SEGMENT_PATTERN, monthly_file_name
 from farebox.schema import TRIPS, TableSpec
-from farebox.sources.trip_files import conform_all, file_report, guarded, restrict_to
+from farebox.sources.trip_files import conform_all, file_report, group_by_layout, guarded, restrict_to
 from farebox.tables.catalog import DYNAMIC_OVERWRITE, create_table, overwrite_partitions, replace_batches
 
 log = logging.getLogger(__name__)
@@ -44,11 +44,8 @@ def _file_name(path: str) -> str:
 def load_landed_files(spark: SparkSession, paths: list[str], table: str, report_table: str,
                       spec: TableSpec = TRIPS) -> DataFrame:
     """Judge and load the given landed files; returns their report rows."""
-    groups: dict[str, list[str]] = {}
-    for p in paths:
-        groups.setdefault(spark.read.parquet(p).schema.json(), []).append(p)
     layouts = []
-    for group in groups.values():
+    for group in group_by_layout(spark, paths):
         raw = spark.read.parquet(*group)
         path = F.col("_metadata.file_path")
         name = monthly_file_name(path)
