@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from farebox.jobs.inputs import read, trip_candidates
@@ -71,3 +73,26 @@ def test_loader_restarts_without_double_loading(spark, small_dir):
     assert bag(spark.table(table).collect()) == bag(expected.collect())
     rejected = {r["source_file"] for r in spark.table(report).where(F.col("status") == "rejected").collect()}
     assert rejected == {"yellow_tripdata_2021-06.parquet", "yellow_tripdata_2022-09.parquet", "yellow_tripdata_2023-04.parquet"}
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.integers(1, 3), min_size=1, max_size=4))
+def test_any_stop_and_restart_points_give_the_batch_rollup(spark, small_dir, waves):
+    run = new_run(spark, "stream_waves")
+    landing, ckpt, table = run.folder("landing"), run.folder("ckpt"), run.table("rollup")
+    taxi = read(spark, small_dir, "taxi_trips")
+    names = sorted(r[0] for r in taxi.select("source_file").distinct().collect())[:8]
+    start = 0
+    for size in waves + [len(names)]:
+        wave = names[start:start + size]
+        start += size
+        if wave:
+            (taxi.where(F.col("source_file").isin(wave)).repartition("source_file").write.mode("append")
+             .partitionBy("source_file").parquet(landing))
+        rollup_stream.start_rollup_stream(spark, landing, table, ckpt, files_per_trigger=2,
+                                          state_partitions=4).awaitTermination()
+        if start >= len(names):
+            break
+    rollup_stream.start_rollup_stream(spark, landing, table, ckpt, state_partitions=4).awaitTermination()
+    expected = trip_rollup(taxi.where(F.col("source_file").isin(names)))
+    assert bag(rollup_stream.read_rollup(spark, table).collect()) == bag(expected.collect())
