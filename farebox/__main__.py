@@ -22,7 +22,7 @@ JOBS = {f.__name__: f for f in [
     batches.batches_to_replace, quality.batch_quality_summary, quality.mislabelled_rows,
     quality.batch_validation_report, quality.conform_trip_schema, staged.staged_csv_load_report,
     staged.load_staged_csv, staged.export_batch_csv, rollups.daily_pickup_rollup, rollups.weekly_pickup_rollup,
-    rollups.quarter_hour_pickup_rollup, rollups.full_history_pickup_rollup, rollups.events_daily_rollup,
+    rollups.quarter_hour_pickup_rollup, rollups.full_history_pickup_rollup, rollups.events_daily_rollup, rollups.zone_pair_daily_trips,
     rollups.materialize_pickup_rollup, layouts.partition_by_week, layouts.cluster_trip_table,
     loads.load_year_range, crm.daily_trip_extract, crm.latest_export_per_ref, crm.crm_upsert_by_ref,
     crm.crm_backfill_range]}
