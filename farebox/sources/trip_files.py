@@ -44,7 +44,8 @@ def conform(raw: DataFrame, spec: TableSpec = TRIPS, *, source_file: str = SOURC
 
     Output: the declared data columns in order, the label column (by default cut
     from ``source_file``), ``source_file`` and ``_row_ok``.  A declared column the
-    layout lacks is NULL.  Casts are ``try_cast`` so a broken row never fails the
+    layout lacks is NULL.  A layout that carries its own label column must agree
+    with the file's label, row by row.  Casts are ``try_cast`` so a broken row never fails the
     job; such rows carry ``_row_ok = false`` and their file is rejected whole.
     """
     by_lower = _lookup(raw)
@@ -63,10 +64,14 @@ def conform(raw: DataFrame, spec: TableSpec = TRIPS, *, source_file: str = SOURC
                                max_length=spec.max_length.get(name)))
         cast = c if raw.schema[src].dataType.simpleString() == typ else c.try_cast(typ)
         values.append(cast.alias(name))
+    lab = label if label is not None else batch_label(F.col(source_file))
+    own = by_lower.get(spec.label_column.lower())
+    if own is not None:
+        # A file that carries its own label must agree with the label of its name.
+        checks.append(F.col(f"`{own}`").isNull() | (F.col(f"`{own}`").cast("string") == lab))
     ok = F.lit(True)
     for chk in checks:
         ok = ok & chk
-    lab = label if label is not None else batch_label(F.col(source_file))
     return raw.select(*values, lab.alias(spec.label_column), F.col(source_file).alias(SOURCE_FILE),
                       F.coalesce(ok, F.lit(False)).alias(ROW_OK))
 

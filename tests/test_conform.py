@@ -90,3 +90,14 @@ def test_a_file_that_turns_bad_after_judging_fails_the_write(spark):
     assert guarded(good).count() == 1
     with pytest.raises(Exception, match="yellow_tripdata_2023-01.parquet"):
         guarded(bad).collect()
+
+
+def test_a_file_whose_own_label_disagrees_is_rejected(spark):
+    labelled = NEW + ", filename string"
+    # Made-up files that carry their own label: one agrees with its name, one does not.
+    rows = [new_row("yellow_tripdata_2023-01.parquet") + ("23-01",),
+            new_row("yellow_tripdata_2023-02.parquet") + ("20-03",),
+            new_row("yellow_tripdata_2023-03.parquet") + (None,)]
+    report = {r["source_file"]: r["status"] for r in file_report(conform(spark.createDataFrame(rows, labelled))).collect()}
+    assert report == {"yellow_tripdata_2023-01.parquet": "valid", "yellow_tripdata_2023-02.parquet": "rejected",
+                      "yellow_tripdata_2023-03.parquet": "valid"}
