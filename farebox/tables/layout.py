@@ -7,8 +7,8 @@ prunes that copy to the chunks overlapping a range before filtering rows.
 ``cluster_copies`` writes one copy per lookup key set.  A single-column key that
 is already a natural partition (the batch label) becomes the partitioning; other
 key sets are range-partitioned and sorted so Parquet row-group min/max statistics
-skip files for range and equality filters, with Bloom filters on the key columns
-for equality lookups.  Rows are never changed; only their placement is.
+skip files for range and equality filters, with Bloom filters on the integer and
+text keys for equality lookups.  Rows are never changed; only their placement is.
 """
 
 from __future__ import annotations
@@ -94,7 +94,10 @@ def cluster_copies(spark: SparkSession, df: DataFrame, base_name: str,
                       else tagged.repartitionByRange(*keys, *spread))
             w = ranged.sortWithinPartitions(*keys, *spread[:-1]).drop("_input_part").write
             for k in keys:
-                w = w.option(f"parquet.bloom.filter.enabled#{k}", "true")
+                # Equality lookups (zones, codes) gain from a Bloom filter; range keys
+                # (distances, fares) are served by the sorted files' min/max statistics.
+                if _sql_type(df, k) in ("int", "bigint", "smallint", "tinyint", "string"):
+                    w = w.option(f"parquet.bloom.filter.enabled#{k}", "true")
         w.mode("overwrite").format("parquet").saveAsTable(name)
         names.append(name)
     return names
