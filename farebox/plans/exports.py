@@ -54,6 +54,9 @@ def daily_extract(spark: SparkSession, trips: DataFrame, day: dt.date, out_table
     return spark.table(out_table).where(F.col(EXPORT_DAY) == F.lit(day))
 
 
+BROADCAST_KEYS = 2_000_000
+"""Deltas with at most this many keys (8 bytes each) are broadcast to find their old rows."""
+
 PART = "pickup_month"
 """The target's partition: the month of the record's day, so a daily delta rewrites few partitions."""
 
@@ -86,7 +89,10 @@ def upsert_table(spark: SparkSession, target_table: str, delta: DataFrame, *, ke
     cols = [c for c in target.columns if c != PART]
     winners = latest_per_key(delta, key, version).checkpoint()
     new_months = {r[0] for r in winners.select(_month(day_column)).distinct().collect()}
-    old_months = {r[0] for r in target.join(winners.select(key), key, "left_semi").select(PART).distinct().collect()}
+    keys = winners.select(key)
+    if winners.count() <= BROADCAST_KEYS:
+        keys = F.broadcast(keys)  # a daily delta: its keys are counted, so the broadcast is bounded
+    old_months = {r[0] for r in target.join(keys, key, "left_semi").select(PART).distinct().collect()}
     touched = new_months | old_months
     if not touched:
         return {"months": [], "rows": 0}
