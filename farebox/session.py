@@ -40,6 +40,8 @@ def work_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(root)  # so checkpoint() writes to the same shared folder
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
