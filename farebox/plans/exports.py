@@ -23,6 +23,7 @@ from farebox.functions.labels import batch_label
 from farebox.functions.time_bucket import wall_clock
 from farebox.operators.latest import latest_per_key, merge_by_key
 from farebox.schema import CRM_DAY, CRM_KEY, CRM_SYNCED, CRM_VERSION, TRIPS
+from farebox.session import checkpointed
 from farebox.tables.catalog import DYNAMIC_OVERWRITE, overwrite_partitions
 
 EXPORT_DAY = "export_day"
@@ -87,7 +88,7 @@ def upsert_table(spark: SparkSession, target_table: str, delta: DataFrame, *, ke
     """
     target = spark.table(target_table)
     cols = [c for c in target.columns if c != PART]
-    winners = latest_per_key(delta, key, version).checkpoint()
+    winners = checkpointed(latest_per_key(delta, key, version))
     new_months = {r[0] for r in winners.select(_month(day_column)).distinct().collect()}
     keys = winners.select(key)
     if winners.count() <= BROADCAST_KEYS:
@@ -101,8 +102,8 @@ def upsert_table(spark: SparkSession, target_table: str, delta: DataFrame, *, ke
     if None in touched:
         in_scope = in_scope | F.col(PART).isNull()  # records without a day sit in the default partition
     # Checkpointed: the overwrite below replaces the very partitions this reads.
-    merged = (merge_by_key(target.where(in_scope), winners, key, version, synced, columns=cols)
-              .withColumn(PART, _month(day_column)).checkpoint())
+    merged = checkpointed(merge_by_key(target.where(in_scope), winners, key, version, synced, columns=cols)
+                          .withColumn(PART, _month(day_column)))
     out_months = {r[0] for r in merged.select(PART).distinct().collect()}
     overwrite_partitions(merged.select(*target.columns), target_table)
     emptied = touched - out_months

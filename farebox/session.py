@@ -13,7 +13,7 @@ import tempfile
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "farebox", shuffle_partitions: int = 8,
@@ -52,6 +52,16 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the shared work folder, cutting its lineage.
+
+    The data is written once to reliable storage, so a lost executor never
+    forces the plan behind it to run again.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint()
+
+
 @dataclass(frozen=True)
 class Run:
     """One job run: a folder of its own and a catalog database located inside it."""

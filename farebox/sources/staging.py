@@ -10,6 +10,8 @@ that fails is reported as *failed*, apart from missing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+
+from farebox.session import checkpointed
 from pyspark.sql import functions as F
 
 STAGE_SCHEMA = "filename string, file_name string, status string, bytes bigint, staged_path string, error string"
@@ -95,4 +97,4 @@ def stage_sources(manifest: DataFrame, listing: DataFrame, staging_dir: str) ->
     """
     plan = availability(manifest, listing)
     n = max(1, plan.count())  # one task per month; the manifest has 12 rows a year
-    return plan.repartition(n).mapInPandas(_fetch_batches(staging_dir), STAGE_SCHEMA).checkpoint()
+    return checkpointed(plan.repartition(n).mapInPandas(_fetch_batches(staging_dir), STAGE_SCHEMA))
