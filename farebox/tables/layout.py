@@ -8,7 +8,8 @@ prunes that copy to the chunks overlapping a range before filtering rows.
 is already a natural partition (the batch label) becomes the partitioning; other
 key sets are range-partitioned and sorted so Parquet row-group min/max statistics
 skip files for range and equality filters, with Bloom filters on the integer and
-text keys for equality lookups.  Rows are never changed; only their placement is.
+text keys for equality lookups (Parquet writes them where a column chunk is not
+wholly dictionary-encoded; a dictionary is already an exact filter).  Rows are never changed; only their placement is.
 """
 
 from __future__ import annotations
@@ -96,6 +97,8 @@ def cluster_copies(spark: SparkSession, df: DataFrame, base_name: str,
             for k in keys:
                 # Equality lookups (zones, codes) gain from a Bloom filter; range keys
                 # (distances, fares) are served by the sorted files' min/max statistics.
+                # Parquet writes the filter only where a chunk outgrows its dictionary,
+                # which is itself an exact filter for row-group skipping.
                 if _sql_type(df, k) in ("int", "bigint", "smallint", "tinyint", "string"):
                     w = w.option(f"parquet.bloom.filter.enabled#{k}", "true")
         w.mode("overwrite").format("parquet").saveAsTable(name)
