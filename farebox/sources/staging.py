@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from farebox.session import checkpointed
 from pyspark.sql import functions as F
 
-STAGE_SCHEMA = "filename string, file_name string, status string, bytes bigint, staged_path string, error string"
+STAGE_SCHEMA = ("filename string, file_name string, status string, bytes bigint, staged_path string, "
+                "copied_bytes bigint, error string")
 
 
 def availability(manifest: DataFrame, listing: DataFrame) -> DataFrame:
@@ -42,7 +43,17 @@ def _fetch_batches(staging_dir: str):
             return f"{scheme}://{rest}"
         return path if "://" in path else "file://" + path
 
-    def copy(url: str, dest: str) -> None:
+    def size(filesystem, path) -> int:
+        from pyarrow import fs
+
+        info = filesystem.get_file_info(path)
+        if info.type == fs.FileType.Directory:
+            return sum(f.size or 0 for f in filesystem.get_file_info(fs.FileSelector(path, recursive=True))
+                       if f.type == fs.FileType.File)
+        return info.size or 0
+
+    def copy(url: str, dest: str) -> int:
+        """Copy one object; return the bytes that arrived, raising if any went missing."""
         import urllib.request
 
         from pyarrow import fs
@@ -50,9 +61,13 @@ def _fetch_batches(staging_dir: str):
         dst_fs, dst_path = fs.FileSystem.from_uri(uri(dest))
         if url.startswith(("http://", "https://")):
             with urllib.request.urlopen(url, timeout=60) as resp, dst_fs.open_output_stream(dst_path) as out:
+                expected = resp.headers.get("Content-Length")
                 while chunk := resp.read(1 << 20):
                     out.write(chunk)
-            return
+            got = size(dst_fs, dst_path)
+            if expected is not None and int(expected) != got:
+                raise OSError(f"short transfer: {got} of {expected} bytes")
+            return got
         src_fs, src_path = fs.FileSystem.from_uri(uri(url))
         kind = src_fs.get_file_info(src_path).type
         if kind == fs.FileType.NotFound:
@@ -60,30 +75,37 @@ def _fetch_batches(staging_dir: str):
         # A folder (as Spark writers produce) is copied whole into its own staged folder.
         dst_fs.create_dir(dst_path if kind == fs.FileType.Directory else dst_path.rsplit("/", 1)[0], recursive=True)
         fs.copy_files(src_path, dst_path, source_filesystem=src_fs, destination_filesystem=dst_fs)
+        expected, got = size(src_fs, src_path), size(dst_fs, dst_path)
+        if expected != got:
+            raise OSError(f"short transfer: {got} of {expected} bytes")
+        return got
 
     def run(batches):
         import pandas as pd
 
         for pdf in batches:
-            staged, status, errors = [], [], []
+            staged, status, copied, errors = [], [], [], []
             for url, name, st in zip(pdf["url"], pdf["file_name"], pdf["status"]):
                 if st != "available":
                     staged.append(None)
                     status.append(st)
+                    copied.append(None)
                     errors.append(None)
                     continue
                 dest = f"{base}/{name}"
                 try:
-                    copy(url, dest)
+                    copied.append(copy(url, dest))
                     staged.append(dest)
                     status.append("available")
                     errors.append(None)
                 except Exception as exc:
                     staged.append(None)
                     status.append("failed")
+                    copied.append(None)
                     errors.append(f"{type(exc).__name__}: {exc}")
             yield pd.DataFrame({"filename": pdf["filename"], "file_name": pdf["file_name"], "status": status,
-                                "bytes": pdf["bytes"], "staged_path": staged, "error": errors})
+                                "bytes": pdf["bytes"], "staged_path": staged,
+                                "copied_bytes": pd.array(copied, dtype="Int64"), "error": errors})
     return run
 
 
@@ -91,7 +113,8 @@ def stage_sources(manifest: DataFrame, listing: DataFrame, staging_dir: str) ->
     """Copy every available month to ``staging_dir/<file_name>``; report each month.
 
     Columns: filename, file_name, status (available, missing or failed), bytes
-    (the listed size), staged_path and error.  The copies run once, here: the
+    (the listed size), staged_path, copied_bytes (what arrived, checked against
+    the source) and error.  The copies run once, here: the
     report is checkpointed, so reading it again never fetches again.  A retried
     task simply copies its file again to the same place.
     """

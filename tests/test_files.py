@@ -60,3 +60,17 @@ def test_previews(spark, small_dir):
     plan = limit_rows(read(spark, small_dir, "taxi_trips"), 5, ["fare_amount"])._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
     assert TRIPS.label_column not in reads.preview_rows(spark, small_dir).columns
+
+
+def test_copied_bytes_match_the_source(spark, small_dir):
+    import os
+
+    run = new_run(spark, "files_bytes")
+    src = run.folder("store/one.parquet")
+    read(spark, small_dir, "events").coalesce(1).write.parquet(src)
+    listing = spark.createDataFrame([("yellow_tripdata_2022-03.parquet", src, 10)],
+                                    "file_name string, url string, size_bytes bigint")
+    row = [r for r in stage_sources(month_manifest(spark, 2022, 2022), listing, run.folder("s")).collect()
+           if r["filename"] == "22-03"][0]
+    on_disk = sum(os.path.getsize(os.path.join(d, f)) for d, _, fs in os.walk(src) for f in fs)
+    assert row["status"] == "available" and row["copied_bytes"] == on_disk
