@@ -18,7 +18,8 @@ stays distributed and bounded:
    narrower bracket.
 
 Every step is an exact count, so the answer is exact whatever the sketch's
-error; the sketch only keeps the passes few.
+error; the sketch only keeps the passes few.  When the first pass finds at most
+``detail_limit`` values, their distinct counts are collected at once instead.
 """
 
 from __future__ import annotations
@@ -112,6 +113,18 @@ def _rank_values(vals: DataFrame, r: int, need_next: bool, lo: float, hi: float,
     raise RuntimeError("percentile search did not converge")
 
 
+def _from_counts(counts: list[tuple[float, int]], r: int) -> tuple[float, float]:
+    """The r-th and (r+1)-th values from sorted (value, count) pairs covering every value."""
+    seen = 0
+    for j, (val, c) in enumerate(counts):
+        if seen + c >= r:
+            if seen + c >= r + 1 or j + 1 == len(counts):
+                return val, val
+            return val, counts[j + 1][0]
+        seen += c
+    raise RuntimeError("rank beyond the number of values")
+
+
 def exact_percentile(df: DataFrame, column: str | Column, p: float = 0.9, *, method: str = "banded",
                      accuracy: int = 10_000, buckets: int = 4096, detail_limit: int = 100_000) -> PercentileResult:
     """Exact interpolated percentile of ``column`` over every row of ``df``.
@@ -137,7 +150,12 @@ def exact_percentile(df: DataFrame, column: str | Column, p: float = 0.9, *, met
     h = p * (n - 1)
     k = math.floor(h)
     frac = h - k
-    v1, v2 = _rank_values(vals, k + 1, frac > 0 and k + 1 < n, lo, hi, buckets, detail_limit)
+    if n <= detail_limit:
+        # Few values: their distinct counts (at most n rows) settle the ranks in one pass.
+        counts = sorted((r[0], r[1]) for r in vals.groupBy(_V).count().collect())
+        v1, v2 = _from_counts(counts, k + 1)
+    else:
+        v1, v2 = _rank_values(vals, k + 1, frac > 0 and k + 1 < n, lo, hi, buckets, detail_limit)
     return PercentileResult(p, v1 + frac * (v2 - v1) if frac > 0 else v1, n)
 
 
