@@ -39,3 +39,8 @@ def _compare(df, con, sql):
     cols = [d[0] for d in expected.description]
     assert df.columns == cols, (df.columns, cols)
     assert_same_bag(df.collect(), expected.fetchall(), cols)
+
+
+@pytest.mark.parametrize("job,sql", _cases())
+def test_job_matches_its_sql_at_the_smallest_scale(spark, small_dir, job, sql):
+    _compare(job(spark, small_dir), duck(small_dir), sql)
