@@ -3,7 +3,7 @@
 Each check returns a boolean column that is true when the value may be loaded
 into its declared column: NULL passes unless the column is required.  The checks
 look at the source value as it is, before any cast, so a file with drifting
-physical types is judged the same way as a conforming one.
+physical types is checked the same way as a conforming one.
 """
 
 from __future__ import annotations

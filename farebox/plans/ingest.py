@@ -1,7 +1,7 @@
 """Repeatable monthly loads into the label-partitioned trip table.
 
 A run plans from the month manifest, reads the set of loaded labels once, asks
-the store's listing which months can be fetched, judges each fetched file
+the store's listing which months can be fetched, checks each fetched file
 against the declared schema (one aggregate over all files), and writes every
 valid file in a single partitioned write:
 
@@ -50,7 +50,7 @@ def _plan(spark: SparkSession, table: str, listing: DataFrame, start_year: int,
     return months, loaded
 
 
-def _judge(candidates: DataFrame, names: list[str], spec: TableSpec):
+def _check_files(candidates: DataFrame, names: list[str], spec: TableSpec):
     scoped = restrict_to(candidates, SOURCE_FILE, names)
     per_file = {r[SOURCE_FILE]: r for r in file_report(scoped, spec).collect()}
     return scoped, per_file
@@ -70,7 +70,7 @@ def load_months(spark: SparkSession, table: str, candidates: DataFrame, listing:
     months, loaded = _plan(spark, table, listing, start_year, end_year)
     wanted = [m for m in months if method == "replace" or m["filename"] not in loaded]
     fetch = [m for m in wanted if m["status"] == "available"]
-    scoped, per_file = _judge(candidates, [m["file_name"] for m in fetch], spec)
+    scoped, per_file = _check_files(candidates, [m["file_name"] for m in fetch], spec)
     valid = [m for m in fetch if m["file_name"] not in per_file or per_file[m["file_name"]]["status"] == "valid"]
     rejected = sorted(m["file_name"] for m in fetch if m not in valid)
     for name in rejected:

@@ -2,9 +2,9 @@
 
 Monthly files drift: column names change case (``VendorID``, ``Airport_fee``),
 integers arrive as doubles and decimals as integers.  ``conform`` maps columns by
-name, case ignored, judges every source value against its declared type and casts
+name, case ignored, checks every source value against its declared type and casts
 it.  Each row keeps its ``source_file`` and a ``_row_ok`` flag, so layouts can be
-unioned and judged per file afterwards.
+unioned and checked per file afterwards.
 
 A file loads whole or not at all: ``file_report`` aggregates the row flags per
 file (a partial aggregate, so one huge file costs no more than many small ones),
@@ -127,9 +127,9 @@ def valid_files(report: DataFrame) -> tuple[list[str], list[str]]:
 
 
 def guarded(rows: DataFrame) -> DataFrame:
-    """Fail the job, naming the file, if a row of a file judged valid breaks the schema.
+    """Fail the job, naming the file, if a row of a file found valid breaks the schema.
 
-    Files are judged in one pass and read again to be written; should a file
+    Files are checked in one pass and read again to be written; should a file
     change in between, the write fails instead of loading part of it.
     """
     message = F.concat(F.lit("a row of "), F.col(SOURCE_FILE), F.lit(" breaks the declared schema"))

@@ -4,7 +4,7 @@ The stream watches a landing folder with the ``binaryFile`` source, selecting
 only each new file's path (no content is read), so arrival tracking is
 Spark's own checkpointed file log.  Each micro-batch hands its few new paths
 to a ``foreachBatch`` loader that reads every file with its own physical
-schema, conforms it by column name, judges it whole against the declared
+schema, conforms it by column name, checks it whole against the declared
 schema, and writes the valid files' rows under their label partitions with a
 dynamic partition overwrite.  Rejected files are recorded by name in a report
 table.  Both writes replace per label or per file, so replaying a batch after
@@ -43,7 +43,7 @@ def _file_name(path: str) -> str:
 
 def load_landed_files(spark: SparkSession, paths: list[str], table: str, report_table: str,
                       spec: TableSpec = TRIPS) -> DataFrame:
-    """Judge and load the given landed files; returns their report rows."""
+    """Check and load the given landed files; returns their report rows."""
     layouts = []
     for group in group_by_layout(spark, paths):
         raw = spark.read.parquet(*group)
@@ -51,9 +51,9 @@ def load_landed_files(spark: SparkSession, paths: list[str], table: str, report_
         name = monthly_file_name(path)
         layouts.append(raw.withColumn("source_file", F.when(name != "", name).otherwise(F.col("_metadata.file_name"))))
     candidates = conform_all(layouts, spec)
-    verdicts = file_report(candidates, spec).collect()  # one row per landed file of this batch
-    good = sorted(r["source_file"] for r in verdicts if r["status"] == "valid")
-    for r in verdicts:
+    outcomes = file_report(candidates, spec).collect()  # one row per landed file of this batch
+    good = sorted(r["source_file"] for r in outcomes if r["status"] == "valid")
+    for r in outcomes:
         if r["status"] != "valid":
             log.warning("landed file %s rejected: %d rows break the declared schema", r["source_file"], r["bad_rows"])
     if good:
@@ -61,7 +61,7 @@ def load_landed_files(spark: SparkSession, paths: list[str], table: str, report_
     by_name = {_file_name(p): p for p in paths}
     rows = [(r[spec.label_column], int(r["row_count"]), int(r["bad_rows"]),
              "loaded" if r["status"] == "valid" else "rejected", by_name.get(r["source_file"]), r["source_file"])
-            for r in verdicts]
+            for r in outcomes]
     out = spark.createDataFrame(rows, REPORT_DDL)
     overwrite_partitions(out, report_table)
     return out

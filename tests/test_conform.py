@@ -1,4 +1,4 @@
-"""Conforming drifting layouts and judging files whole."""
+"""Conforming drifting layouts and checking files whole."""
 
 from __future__ import annotations
 
@@ -80,7 +80,7 @@ def test_unmonthly_name_has_no_label(spark):
     assert conform(df).first()["filename"] is None
 
 
-def test_a_file_that_turns_bad_after_judging_fails_the_write(spark):
+def test_a_file_that_turns_bad_after_checking_fails_the_write(spark):
     import pytest
 
     from farebox.sources.trip_files import guarded
