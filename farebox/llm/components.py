@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.session import checkpointed
+
 
 def _toward_least(links: DataFrame, low: str, high: str) -> DataFrame:
     """Each node's neighbours on one side of it, linked to the least node around it."""
@@ -21,13 +23,13 @@ def components(links: DataFrame) -> DataFrame:
     component. Each step is written to the checkpoint folder.
     """
     a, b = links.columns
-    links = links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where("high > low").distinct().checkpoint()
+    links = checkpointed(links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where("high > low").distinct())
     before = None
     while True:
         both = links.select(F.col("high").alias("a"), F.col("low").alias("b")).union(links.select("low", "high"))
         large = _toward_least(both, "a", "b").where("other > node").select(F.col("other").alias("high"), F.col("least").alias("low")).where("high > low").distinct()
         small = _toward_least(large, "high", "low")
-        links = small.select(F.col("other").alias("high"), F.col("least").alias("low")).union(small.select("node", "least")).where("high > low").distinct().checkpoint()
+        links = checkpointed(small.select(F.col("other").alias("high"), F.col("least").alias("low")).union(small.select("node", "least")).where("high > low").distinct())
         now = links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
         if now == before:
             break

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from farebox.llm.components import components
 from farebox.llm.shared_keys import ANSWERED, ASKED, STEPS, answers, ask, told
 from farebox.llm.texts import ASCII_LOWER, block_count, block_of, text_bytes, window_hashes, word_hashes
+from farebox.session import checkpointed
 
 _SETS = "doc_id long, n_shingles long, class_id long, rare array<long>, fragments array<array<long>>"
 
@@ -105,7 +106,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75, block_
     n-gram; null and blank texts have none and link with nothing. Rows without an
     id are left out, as nothing could name them.
     """
-    sets = shingle_sets(docs, width, percent, block_bytes).checkpoint()
+    sets = checkpointed(shingle_sets(docs, width, percent, block_bytes))
     sizes = sets.select("doc_id", "n_shingles", "class_id")
     alike = F.col("shared") * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))
 
@@ -118,13 +119,13 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75, block_
     centres = proposed.groupBy("key").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
     pairs = proposed.join(centres, "key").where("doc_id > a").select("a", F.col("doc_id").alias("b")).distinct()
     stars = _overlaps(pairs, sets).groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.flatten(F.collect_list("lacks")).alias("lacks"))
-    stars = compared(stars).withColumn("linked", alike).checkpoint()
+    stars = checkpointed(compared(stars).withColumn("linked", alike))
 
     links = stars.where("linked").select("a", "b")
     known = components(links)
     placed = stars.join(known.withColumnRenamed("node", "b"), "b", "left").withColumn("component", F.coalesce("component", "b"))
     unsettled = placed.groupBy("a").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("linked").alias("all_linked")).where("low < high and not all_linked").select("a")
-    placed = placed.join(unsettled, "a", "left_semi").select(F.col("a").alias("centre"), "b", "component", "linked", "shared", "n_b", "lacks").checkpoint()
+    placed = checkpointed(placed.join(unsettled, "a", "left_semi").select(F.col("a").alias("centre"), "b", "component", "linked", "shared", "n_b", "lacks"))
 
     lacking = placed.select("centre", "b", "component", "linked", F.explode("lacks").alias("key"))
     mixed = lacking.groupBy("centre", "key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("centre", "key")
