@@ -26,9 +26,11 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from decimal import ROUND_CEILING, Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _V = "_v"
 
@@ -165,6 +167,19 @@ def percentile_frame(df: DataFrame, column: str | Column, p: float = 0.9, **kw)
     return df.sparkSession.createDataFrame([(res.p, res.value, res.n)], "p double, percentile double, n_values bigint")
 
 
+def _bound(typ: T.DataType, value: float) -> Column:
+    """The least value of the column's type that is at or above ``value``, as a literal.
+
+    Comparing a decimal column with a double would cast the column, and a cast
+    column is not pushed into the scan.
+    """
+    if not isinstance(typ, T.DecimalType):
+        return F.lit(value)
+    step = Decimal(1).scaleb(-typ.scale)
+    nearest = Decimal(value).quantize(step)
+    return F.lit(nearest if float(nearest) >= value else Decimal(value).quantize(step, ROUND_CEILING)).cast(typ)
+
+
 def above_percentile(df: DataFrame, column: str, p: float = 0.9, **kw) -> DataFrame:
     """Whole rows whose ``column`` is at or above the global exact percentile.
 
@@ -175,7 +190,7 @@ def above_percentile(df: DataFrame, column: str, p: float = 0.9, **kw) -> DataFr
     res = exact_percentile(df, column, p, **kw)
     if res.value is None:
         return df.where(F.lit(False))
-    return df.where(F.col(column) >= F.lit(res.value))
+    return df.where(F.col(column) >= _bound(df.schema[column].dataType, res.value))
 
 
 def approx_percentile(df: DataFrame, column: str, p: float = 0.9, rank_error: float = 0.001) -> DataFrame:

@@ -35,30 +35,21 @@ def batch_quality_summary(trips: DataFrame, time_column: str = TRIPS.time_column
     """Per label: rows, rows outside the label's month, NULL times, repeats, time range.
 
     The counts and the time range are one aggregate per label (a row per label
-    per task crosses the shuffle).  Counting repeats exactly needs identical
-    rows in one place, but shuffling whole rows would move the whole table:
-    rows are grouped instead by label and a 128-bit fingerprint (two
-    independent 64-bit hashes of all columns), and only the rows whose
-    fingerprint occurs more than once are grouped on all their columns, NULLs
-    equal.  Distinct fingerprints are distinct rows, so the count is exact;
-    every aggregate combines map-side, so a third of all rows being copies of
-    one row costs one entry per task.
+    per task crosses the shuffle).  Repeats are counted on the label and a 128-bit
+    fingerprint of the row, two hashes over all columns and over which of them are
+    NULL, so no whole row is shuffled; every aggregate combines map-side, so a third
+    of all rows being copies of one row costs one entry per task.
     """
     cols = [F.col(f"`{c}`") for c in trips.columns]
-    keys = [label_column, "_h1", "_h2"]
+    nulls = [c.isNull() for c in cols]
     ts = F.col(time_column)
     stats = trips.groupBy(label_column).agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count(F.when(_outside_label_month(time_column, label_column), True)).alias("outside_month_rows"),
         F.count(F.when(ts.isNull(), True)).alias("null_pickup_rows"),
         F.min(ts).alias("min_pickup"), F.max(ts).alias("max_pickup"))
-    tagged = trips.select("*", F.xxhash64(*cols).alias("_h1"), F.xxhash64(F.lit("farebox"), *cols).alias("_h2"))
-    shared = (tagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-              .select(*[F.col(k).alias(f"_s{k}") for k in keys]))
-    same = (tagged[label_column].eqNullSafe(shared[f"_s{label_column}"])
-            & (tagged["_h1"] == shared["_s_h1"]) & (tagged["_h2"] == shared["_s_h2"]))
-    candidates = tagged.join(shared, same, "left_semi").drop("_h1", "_h2")
-    repeats = (candidates.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("_c"))
+    printed = trips.select(label_column, F.xxhash64(*cols, *nulls).alias("_h1"), F.xxhash64(F.lit("farebox"), *nulls, *cols).alias("_h2"))
+    repeats = (printed.groupBy(label_column, "_h1", "_h2").agg(F.count(F.lit(1)).alias("_c"))
                .groupBy(label_column).agg(F.sum(F.col("_c") - 1).alias("_rep")))
     joined = stats.join(repeats, stats[label_column].eqNullSafe(repeats[label_column]), "left")
     return joined.select(

@@ -5,8 +5,9 @@ the store's listing which months can be fetched, checks each fetched file
 against the declared schema (one aggregate over all files), and writes every
 valid file in a single partitioned write:
 
-* ``skip`` appends only months whose label is not loaded, so a rerun changes
-  nothing and an interrupted run resumes where it stopped;
+* ``skip`` writes only months whose label is not loaded, so a rerun changes
+  nothing and an interrupted run resumes where it stopped.  Each month's files are
+  swapped in together, over whatever an interrupted commit left in its partition;
 * ``replace`` rewrites the partitions of every fetched, valid month with a
   dynamic overwrite (new rows land before old ones go), removes a batch whose
   file is empty, and keeps the old rows of a missing or rejected month.
@@ -82,7 +83,7 @@ def load_months(spark: SparkSession, table: str, candidates: DataFrame, listing:
     written = 0
     if with_rows:
         try:
-            written = append_rows(rows, table, spec) if method == "skip" else replace_batches(rows, table, spec)
+            written = replace_batches(rows, table, spec)
         except Exception as exc:
             raise RuntimeError(f"writing {', '.join(with_rows)} to {table} failed") from exc
     if method == "replace":

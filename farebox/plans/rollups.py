@@ -11,8 +11,8 @@ current file listing: labels whose files changed (appended, replaced, or left
 stale by a crash between the fact write and an earlier refresh) are re-aggregated
 with partition pruning, partials of removed labels are dropped, and the partials
 are merged (sum of sums, max of maxima, min of minima) into the stored rollup.
-A label's ledger entry is removed before its partial is rebuilt and written
-back after, so a crash in between is seen as stale next time.
+A changed label's ledger entry is removed first and written back only after the
+merged rollup is stored, so a stop at any step is seen as stale next time.
 """
 
 from __future__ import annotations
@@ -77,21 +77,22 @@ def refresh_rollup(spark: SparkSession, fact_table: str, rollup_table: str) -> d
     recorded = {r[LABEL]: list(r["files"]) for r in spark.table(ledger).collect()}
     stored = {r[0] for r in spark.table(parts).select(LABEL).distinct().collect()}
     changed = sorted((label for label, files in current.items() if recorded.get(label) != files), key=_label_order)
-    removed = sorted((label for label in recorded if label not in current), key=_label_order)
+    removed = sorted((label for label in recorded.keys() | stored if label not in current), key=_label_order)
+    # The ledger is put right last: until the merged rollup is stored, changed labels
+    # are missing from it and removed ones still in it, so a refresh after a stop
+    # anywhere in between sees them and does the work again.
     if changed:
-        # Ledger entries go first and come back last: a crash anywhere in
-        # between leaves the label unrecorded, so the next refresh redoes it.
         _drop(spark, ledger, [label for label in changed if label in recorded])
         _drop(spark, parts, [label for label in changed if label in stored])
         fact = changed_rows(spark, fact_table, changed)
         bucket_rollup(fact, extra_keys=[LABEL]).select(*ROLLUP_COLUMNS, LABEL).write.insertInto(parts)
-        rows = [(current[label], label) for label in changed]
-        spark.createDataFrame(rows, f"files array<string>, {LABEL} string").write.insertInto(ledger)
-    if removed:
-        _drop(spark, parts, removed)
-        _drop(spark, ledger, removed)
-    if changed or removed or not spark.catalog.tableExists(rollup_table):
+    _drop(spark, parts, [label for label in removed if label in stored])
+    if changed or removed:
         merged = merge_partials(spark.table(parts))
         merged.select(*ROLLUP_COLUMNS).write.mode("overwrite").insertInto(rollup_table)
+    if changed:
+        rows = [(current[label], label) for label in changed]
+        spark.createDataFrame(rows, f"files array<string>, {LABEL} string").write.insertInto(ledger)
+    _drop(spark, ledger, removed)
     return {"changed": changed, "removed": removed}
 

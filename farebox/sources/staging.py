@@ -21,8 +21,9 @@ STAGE_SCHEMA = ("filename string, file_name string, status string, bytes bigint,
 def availability(manifest: DataFrame, listing: DataFrame) -> DataFrame:
     """Manifest months with the listing's size and URL; exact name match only."""
     objs = listing.select(F.col("file_name"), F.col("size_bytes"), F.col("url").alias("_store_url"))
-    # The manifest has 12 rows per year: broadcast it and stream the listing past it.
-    joined = objs.join(F.broadcast(manifest), "file_name", "right")
+    # The manifest has 12 rows per year: stream the listing past it, then join the few matches.
+    matches = objs.join(F.broadcast(manifest.select("file_name")), "file_name", "left_semi")
+    joined = manifest.join(F.broadcast(matches), "file_name", "left")
     available = F.col("size_bytes").isNotNull() & (F.col("size_bytes") > 0)
     return joined.select("filename", "file_name", F.coalesce("_store_url", "url").alias("url"),
                          F.when(available, "available").otherwise("missing").alias("status"),

@@ -44,7 +44,7 @@ def conform(raw: DataFrame, spec: TableSpec = TRIPS, *, source_file: str = SOURC
 
     Output: the declared data columns in order, the label column (by default cut
     from ``source_file``), ``source_file`` and ``_row_ok``.  A declared column the
-    layout lacks is NULL.  A layout that carries its own label column must agree
+    layout lacks is NULL; if it is required, every row breaks the schema.  A layout that carries its own label column must agree
     with the file's label, row by row.  Casts are ``try_cast`` so a broken row never fails the
     job; such rows carry ``_row_ok = false`` and their file is rejected whole.
     """
@@ -56,7 +56,7 @@ def conform(raw: DataFrame, spec: TableSpec = TRIPS, *, source_file: str = SOURC
         src = by_lower.get(name.lower())
         if src is None:
             if name in spec.required:
-                raise ValueError(f"layout lacks required column {name!r}")
+                checks.append(F.lit(False))  # no row of such a file can be loaded: it is rejected by name
             values.append(F.lit(None).cast(typ).alias(name))
             continue
         c = F.col(f"`{src}`")

@@ -8,7 +8,9 @@ schema, conforms it by column name, checks it whole against the declared
 schema, and writes the valid files' rows under their label partitions with a
 dynamic partition overwrite.  Rejected files are recorded by name in a report
 table.  Both writes replace per label or per file, so replaying a batch after
-a crash rewrites the same rows: a restart never loads a file twice.
+a crash rewrites the same rows: a restart never loads a file twice.  A month may
+land as a folder of part files over several batches; each batch loads all parts
+that are there, so the last one leaves the whole month.
 """
 
 from __future__ import annotations
@@ -41,10 +43,26 @@ def _file_name(path: str) -> str:
     return m.group(1) if m else path.rsplit("/", 1)[-1]
 
 
+def whole_months(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The given files, and every other part that has landed in their months' folders."""
+    folders = set()
+    for path in paths:
+        name = _file_name(path)
+        root = path[:path.rfind(name) + len(name)]
+        if root != path:
+            folders.add(root)
+    if not folders:
+        return paths
+    parts = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
+             .load(sorted(folders)).select("path"))
+    return sorted(set(paths) | {r["path"] for r in parts.collect()})  # the parts of this batch's months
+
+
 def load_landed_files(spark: SparkSession, paths: list[str], table: str, report_table: str,
                       spec: TableSpec = TRIPS) -> DataFrame:
     """Check and load the given landed files; returns their report rows."""
     layouts = []
+    paths = whole_months(spark, paths)
     for group in group_by_layout(spark, paths):
         raw = spark.read.parquet(*group)
         path = F.col("_metadata.file_path")
