@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Words that a seed looks at, by their places in the window; it ignores the others.
@@ -47,10 +47,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, stretch: int = 13, chang
     hits = of_docs.select("doc_id", F.col("seed.at").alias("at"), "seed.key").join(of_items, "key")
     lines = hits.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("offset")).distinct()
 
-    placed = lines.join(items, "item_id").join(docs.select("doc_id", "text"), "doc_id").withColumn("words", _words("text"))
-    same = F.transform("item", lambda word, i: F.when((F.col("offset") + i >= 0) & (F.get("words", F.greatest(F.col("offset") + i, F.lit(0))) == word), 1).otherwise(0))
-    length = F.least(F.lit(stretch), F.size("item"))
-    most = F.array_max(F.transform(F.sequence(F.lit(1), F.size("item") - length + 1), lambda start: F.aggregate(F.slice("same", start, length), F.lit(0), lambda total, x: total + x)))
-    checked = placed.withColumn("same", same).withColumn("most", most).where(F.col("most") >= length - changed)
-    total = F.aggregate("same", F.lit(0), lambda total, x: total + x)
-    return checked.groupBy("doc_id", "item_id").agg(F.max(total).alias("matched"), F.max(F.size("item")).alias("item_words"))
+    # Both sides are cut to where they lie over each other; then each word of the item is a row.
+    skipped = F.greatest(-F.col("offset"), F.lit(0))
+    beside = F.slice(_words("text"), F.greatest(F.col("offset"), F.lit(0)) + 1, F.size("item"))
+    same = F.zip_with(F.slice("item", skipped + 1, F.size("item")), beside, lambda a, b: F.coalesce(a == b, F.lit(False)).cast("int"))
+    line = ["doc_id", "item_id", "offset"]
+    placed = lines.join(items, "item_id").join(docs.select("doc_id", "text"), "doc_id").select(*line, F.size("item").alias("item_words"), F.posexplode(same).alias("i", "same"))
+    ahead = Window.partitionBy(*line).orderBy("i").rowsBetween(0, stretch - 1)
+    runs = placed.withColumn("found", F.sum("same").over(ahead)).groupBy(*line).agg(F.max("found").alias("found"), F.sum("same").alias("matched"), F.first("item_words").alias("item_words"))
+    passages = runs.where(F.col("found") >= F.least(F.lit(stretch), "item_words") - changed)
+    return passages.groupBy("doc_id", "item_id").agg(F.max("matched").alias("matched"), F.max("item_words").alias("item_words"))
