@@ -142,10 +142,11 @@ class Coder:
         self.known = Remembered()
 
     def _work_out(self, stretches: list[str]) -> list[bytes]:
-        """The packed ids of each stretch."""
-        pieces = [self.split.findall(stretch) for stretch in stretches]
-        ids = dict.fromkeys(chain.from_iterable(pieces), b"")
-        ids = dict(zip(ids, self.merger.merge([x.encode() for x in ids]), strict=True))
+        """The packed ids of each stretch; a blank and letters are one piece, and known pieces aren't merged again."""
+        pieces = [(x,) if x[1:].isalpha() and x[0] == " " else self.split.findall(x) for x in stretches]
+        ids = {x: self.known.get(x) for x in chain.from_iterable(pieces)}
+        missing = [x for x, found in ids.items() if found is None]
+        ids.update(zip(missing, self.merger.merge([x.encode() for x in missing]), strict=True))
         return [ids[own[0]] if len(own) == 1 else b"".join(map(ids.__getitem__, own)) for own in pieces]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -193,12 +194,14 @@ def encode(text: str | Column, rank_file: bytes) -> Column:
 
 
 def decode(ids: str | Column, rank_file: bytes) -> Column:
-    """The bytes that an array of token ids stands for; null or no ids give no bytes."""
+    """The bytes that an array of token ids stands for; null or no ids give no bytes.
 
-    @F.arrow_udf("binary")
-    def data(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = {rank: token for token, rank in read_ranks(rank_file).items()}.__getitem__
-        for batch in batches:
-            yield pa.array([b"".join(map(token, x or ())) for x in batch.to_pylist()], pa.binary())
-
-    return data(ids)
+    Each id looks up its token's hexadecimal digits in one constant array, so no
+    Python process is needed. An id without a token fails the query.
+    """
+    token = {rank: token.hex() for token, rank in read_ranks(rank_file).items()}
+    if sorted(token) != list(range(len(token))):
+        raise ValueError("the ranks of a rank file must count up from 0 without gaps")
+    digits = F.split(F.lit(" ".join(token[rank] for rank in range(len(token)))), " ")
+    known = F.transform(ids, lambda i: F.coalesce(F.get(digits, i), F.raise_error(F.format_string("no token has the id %d", i)).cast("string")))
+    return F.coalesce(F.unhex(F.array_join(known, "")), F.unhex(F.lit("")))
