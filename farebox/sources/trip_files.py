@@ -24,8 +24,6 @@ from farebox.schema import TRIPS, TableSpec
 
 ROW_OK = "_row_ok"
 SOURCE_FILE = "source_file"
-MAX_LITERAL_FILES = 10_000
-"""Above this many files, rows are restricted by a join instead of a literal IN list."""
 
 
 def _lookup(df: DataFrame) -> dict[str, str]:
@@ -102,20 +100,13 @@ def file_report(candidates: DataFrame, spec: TableSpec = TRIPS) -> DataFrame:
                     F.when(F.col("bad_rows") == 0, "valid").otherwise("rejected").alias("status")))
 
 
-def restrict_to(df: DataFrame, column: str, values: list, *, spark: SparkSession | None = None) -> DataFrame:
-    """Rows whose ``column`` is one of ``values``.
+def restrict_to(df: DataFrame, column: str, values: list) -> DataFrame:
+    """Rows whose ``column`` is one of ``values``, such as the names or labels of monthly files.
 
-    A short list becomes a literal ``IN`` that reaches the Parquet scan (and
-    prunes partitions when the column is one); a long list becomes a broadcast
-    semi-join, whose size is bounded by the list just built on the driver.
+    The list becomes a literal ``IN`` that reaches the Parquet scan, and prunes
+    partitions when the column is one.
     """
-    if not values:
-        return df.where(F.lit(False))
-    if len(values) <= MAX_LITERAL_FILES:
-        return df.where(F.col(column).isin(list(values)))
-    session = spark or df.sparkSession
-    keys = session.createDataFrame([(v,) for v in values], [column])
-    return df.join(F.broadcast(keys), column, "left_semi")
+    return df.where(F.col(column).isin(list(values)) if values else F.lit(False))
 
 
 def valid_files(report: DataFrame) -> tuple[list[str], list[str]]:

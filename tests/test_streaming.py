@@ -59,6 +59,18 @@ def test_watermark_drops_rows_for_closed_days(spark):
     assert got[(161, dt.datetime(2023, 1, 20))]["sum_fare"] == 11  # an open day still counts
 
 
+def test_a_pickup_dated_years_ahead_closes_no_day(spark):
+    run = new_run(spark, "stream_clock_test")
+    landing, ckpt, table = run.folder("landing"), run.folder("ckpt"), run.table("rollup")
+    ahead = dt.datetime(2041, 5, 1, 8)
+    for month in (1, 2, 3):
+        rows = [_trip(dt.datetime(2023, month, 20, 8)), _trip(ahead, fare=float(month))]
+        _file(spark, f"{landing}/yellow_tripdata_2023-{month:02d}.parquet", rows)
+        got = _drain(spark, landing, table, ckpt, lateness="1 day")
+    assert {day for _, day in got} == {dt.datetime(2023, m, 20) for m in (1, 2, 3)} | {dt.datetime(2041, 5, 1)}
+    assert got[(161, dt.datetime(2041, 5, 1))]["sum_fare"] == 6  # one row from each file
+
+
 def test_loader_restarts_without_double_loading(spark, small_dir):
     run = new_run(spark, "loader_test")
     landing, ckpt = run.folder("landing"), run.folder("ckpt")
