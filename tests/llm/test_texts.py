@@ -36,6 +36,17 @@ def test_bpe_as_the_library_and_back(spark, texts):
         assert r.ids == library.encode_ordinary(r.text or "") and bytes(r.back) == (r.text or "").encode()
 
 
+def test_an_id_without_a_token_fails(spark):
+    rows = spark.createDataFrame([([1, 99_999_999],)], "ids array<int>")
+    with pytest.raises(Exception, match="no token has the id 99999999"):
+        rows.select(byte_bpe.decode("ids", _file("byte_bpe_50k.tiktoken"))).collect()
+
+
+def test_ranks_with_gaps_are_refused():
+    with pytest.raises(ValueError, match="without gaps"):
+        byte_bpe.decode("ids", b"YQ== 0\nYg== 2\n")
+
+
 def test_counts_as_the_library_and_only_misses_are_added(spark, texts, tmp_path):
     content = _file("byte_bpe_50k.json").decode()
     library = Tokenizer.from_str(content)
