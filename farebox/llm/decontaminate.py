@@ -2,30 +2,59 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Words that a seed looks at, by their places in the window; it ignores the others.
-SEEDS = ((0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 6, 7), (0, 1, 2, 4, 5, 7))
-SPAN = 8
-#: Texts are hashed at every third word, test items at every word.
-STRIDE = 3
+#: A seed looks at so many words at most, within so many places, and a passage gets so many seeds at most.
+WEIGHT, SPAN, SEEDS = 6, 8, 8
+#: Seeds are chosen for passages of so many words at most; longer ones contain such a passage.
+CHOSEN_FOR = 16
 #: So many seed rows of test items, some 100 MB, are sent to every executor at most.
 BROADCAST_ROWS = 2_000_000
 
 
+def seeds_for(length: int, changed: int) -> list[tuple[int, ...]]:
+    """Seeds, each the places of the words it looks at, that miss no changed passage.
+
+    Whichever ``changed`` of ``length`` words in a row differ, one of the seeds, laid
+    at one of the words, sees only words that don't. Takes the heaviest seeds of
+    which a few are enough.
+    """
+    if not 0 <= 2 * changed <= length or length < 1:
+        raise ValueError("at most half of a passage's words can be changed")
+    # Of several parts of a passage, one has no more than its share of the changes.
+    parts = max(1, changed // 2)
+    length, changed = min(length // parts, CHOSEN_FOR), changed // parts
+    cases = set(combinations(range(length), changed))
+    for weight in range(min(WEIGHT, length - changed), 0, -1):
+        seeds = [(0, *others) for others in combinations(range(1, min(SPAN, length)), weight - 1)]
+        found = {seed: {case for case in cases if any(all(at + i not in case for i in seed) for at in range(length - seed[-1]))} for seed in seeds}
+        left, chosen = cases, []
+        while left and len(chosen) < SEEDS:
+            chosen.append(max(seeds, key=lambda seed: len(found[seed] & left)))
+            left = left - found[chosen[-1]]
+        if not left:
+            break
+    return chosen
+
+
 def _words(text: str) -> Column:
     """Lower-case runs of letters and digits, as hashes."""
     words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda word: word != "")
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def _seeds(words: Column, stride: int) -> Column:
-    """``at`` and ``key`` of every seed at every ``stride``-th word."""
-    last = F.size(words) - SPAN
-    starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(stride))).otherwise(F.array().cast("array<int>"))
-    keyed = lambda at: F.array(*(F.struct(at.alias("at"), F.xxhash64(F.lit(n), *(F.get(words, at + i) for i in seed)).alias("key")) for n, seed in enumerate(SEEDS)))
-    return F.flatten(F.transform(starts, keyed))
+def _keys(words: Column, seeds: list[tuple[int, ...]]) -> Column:
+    """``at`` and ``key`` of every seed at every word from which it fits."""
+
+    def of(n: int, seed: tuple[int, ...]) -> Column:
+        last = F.size(words) - 1 - seed[-1]
+        starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda at: F.struct(at.alias("at"), F.xxhash64(F.lit(n), *(F.get(words, at + i) for i in seed)).alias("key")))
+
+    return F.concat(*(of(n, seed) for n, seed in enumerate(seeds)))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, stretch: int = 13, changed: int = 2) -> DataFrame:
@@ -33,17 +62,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, stretch: int = 13, chang
 
     A passage is ``stretch`` words in a row (or the whole item, if it is shorter) of
     which at most ``changed`` differ; ``matched`` is the most words of the item found
-    in their places. Case and punctuation don't count. Items of fewer than 10 words
-    are found only if a seed falls on them; null and blank texts hold nothing. A row
+    in their places. Case and punctuation don't count. Items of fewer than ``stretch``
+    words are found only if a seed falls on them; null and blank texts hold nothing. A row
     without id is not reported, as nothing could name it; rows that share an id are
     reported once.
     """
     items = benchmark.select("item_id", _words("text").alias("item")).where("item_id is not null")
-    of_items = items.select("item_id", F.explode(_seeds(F.col("item"), 1)).alias("seed")).select("item_id", F.col("seed.at").alias("item_at"), "seed.key")
+    seeds = seeds_for(stretch, changed)
+    of_items = items.select("item_id", F.explode(_keys(F.col("item"), seeds)).alias("seed")).select("item_id", F.col("seed.at").alias("item_at"), "seed.key")
     if of_items.count() <= BROADCAST_ROWS:
         of_items = F.broadcast(of_items)
     docs = docs.where("doc_id is not null")
-    of_docs = docs.select("doc_id", _words("text").alias("words")).select("doc_id", F.explode(_seeds(F.col("words"), STRIDE)).alias("seed"))
+    of_docs = docs.select("doc_id", _words("text").alias("words")).select("doc_id", F.explode(_keys(F.col("words"), seeds)).alias("seed"))
     hits = of_docs.select("doc_id", F.col("seed.at").alias("at"), "seed.key").join(of_items, "key")
     lines = hits.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("offset")).distinct()
 
