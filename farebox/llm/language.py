@@ -21,6 +21,8 @@ UNDETERMINED = "und"
 STRETCH = 256
 _SLICE = 1 << 20
 _LETTER = re.compile(r"[^\W\d_]")
+#: Bits of a phrase at least, as of a letter written out; or little training text would make phrases cheap.
+_LEAST_BITS = 8.0
 
 
 def _letters(text: str) -> np.ndarray:
@@ -113,7 +115,16 @@ def build_model(texts: dict[str, list[str]], chars: int) -> Model:
         walks.append(walk.ravel())
         roots.append(before)
         before += len(step) * width
-    return Model(list(lines), code, np.concatenate(walks), np.array(roots, np.int32), np.array([np.log2(len(x) + 2) for x in lines.values()]))
+    return Model(list(lines), code, np.concatenate(walks), np.array(roots, np.int32), np.array([max(_LEAST_BITS, np.log2(len(x) + 2)) for x in lines.values()]))
+
+
+def fair_share(lengths: list[int], total: int) -> int:
+    """The most that each may give so that all together give no more than ``total``."""
+    share = 0
+    for n, length in enumerate(sorted(lengths)):
+        share = max(share, total // (len(lengths) - n))
+        total -= length
+    return share
 
 
 def train(labelled: DataFrame, texts_each: int = 80, chars: int = 30_000) -> Model:
@@ -121,17 +132,24 @@ def train(labelled: DataFrame, texts_each: int = 80, chars: int = 30_000) -> Mod
 
     Learns from at most ``texts_each`` texts of a language, chosen by a hash of
     their id, and from ``chars`` characters of those: the bound on what reaches the
-    driver. Rows without text or language teach nothing.
+    driver. Short texts are taken whole and long ones give equal pieces from their
+    middle, so no text fills a language's share. Rows without a language or a letter
+    teach nothing.
     """
-    rows = labelled.where("text is not null and lang is not null and length(text) between 100 and 20000")
+    rows = labelled.where("lang is not null").where(F.col("text").rlike(r"\p{L}"))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = rows.select("lang", "doc_id").withColumn("n", F.row_number().over(order)).where(F.col("n") <= texts_each)
-    ids = [r.doc_id for r in chosen.collect()]
-    texts: dict[str, list[str]] = {}
-    for r in rows.where(F.col("doc_id").isin(ids)).select("doc_id", "lang", "text").orderBy("doc_id").collect():
-        texts.setdefault(r.lang, []).append(r.text)
-    if not texts:
+    chosen = rows.select("lang", "doc_id", F.length("text").alias("length")).withColumn("n", F.row_number().over(order)).where(F.col("n") <= texts_each).collect()
+    lengths: dict[str, list[int]] = {}
+    for r in chosen:
+        lengths.setdefault(r.lang, []).append(r.length)
+    if not lengths:
         raise ValueError("no labelled text to learn from")
+    shares = F.create_map(*(F.lit(x) for lang, own in lengths.items() for x in (lang, fair_share(own, chars))))
+    taken = rows.where(F.col("doc_id").isin([r.doc_id for r in chosen])).withColumn("share", shares[F.col("lang")])
+    middle = F.greatest(F.floor((F.length("text") - F.col("share")) / 2), F.lit(0)).cast("int") + 1
+    texts: dict[str, list[str]] = {}
+    for r in taken.select("doc_id", "lang", F.substring("text", middle, F.col("share")).alias("piece")).orderBy("doc_id").collect():
+        texts.setdefault(r.lang, []).append(r.piece)
     return build_model(texts, chars)
 
 

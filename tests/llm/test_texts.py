@@ -119,3 +119,21 @@ def test_held_out_languages_and_quality(spark, sf_dir):
     scored = found.where(held_out).select("quality", quality.quality_score("features", quality.train(found.where(~held_out))).alias("score"))
     assert scored.where("(score >= 0.5) = (quality = 1)").count() > 0.95 * scored.count()
     assert all(np.isfinite(quality.features(x)).all() for x in [None, *ODD])
+
+
+def test_languages_of_only_short_or_only_long_texts_are_learned(spark):
+    # Made-up languages, each with words of its own letters.
+    rng = random.Random(5)
+    words = {lang: ["".join(rng.choices(letters, k=rng.randrange(2, 8))) for _ in range(60)] for lang, letters in {"posts": "abcdefgh", "books": "efghijkl", "mixed": "ijklmnop"}.items()}
+    text = lambda lang, n: " ".join(rng.choices(words[lang], k=n))
+    rows = [("posts", text("posts", 9)) for _ in range(60)] + [("books", text("books", 6000)) for _ in range(3)] + [("mixed", text("mixed", 200)) for _ in range(30)]
+    rows += [("tiny", "ab kl"), ("blank", " 12 "), (None, "ab"), ("posts", None)]
+    model = language.train(spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, lang string, text string"))
+    assert model.languages == ["books", "mixed", "posts", "tiny"]
+    assert [lang for lang, _ in model.predict([text(lang, 40) for lang in words])] == list(words)
+
+
+def test_no_text_fills_a_languages_share():
+    assert language.fair_share([10, 1000, 20, 1000], 130) == 50
+    assert language.fair_share([10, 20], 130) >= 20
+    assert language.fair_share([1000], 130) == 130
