@@ -32,15 +32,13 @@ def fingerprints(docs: DataFrame, text: str = "text", width: int = 5) -> DataFra
     """
     words = docs.select(F.sha2(F.coalesce(text, F.lit("")), 256).alias("digest"), _words(F.col(text)).alias("words"))
     votes = words.select("digest", F.explode_outer(_terms(F.col("words"), width)).alias("term"))
-    # One sum counts two bits: the lower in its lower half, the other in its upper half.
-    two = (1 << 32) + 1
-    sums = [F.sum(F.shiftrightunsigned("term", i).bitwiseAND(F.lit(two))).alias(f"v{i}") for i in range(BITS // 2)]
+    # A sum for each bit: no number of copies that a corpus can hold makes it overflow.
+    sums = [F.sum(F.shiftrightunsigned("term", i).bitwiseAND(F.lit(1).cast("long"))).alias(f"v{i}") for i in range(BITS)]
     counted = votes.groupBy("digest").agg(F.count("term").alias("n"), *sums)
-    low = [F.when(F.col(f"v{i}").bitwiseAND(F.lit((1 << 32) - 1)) * 2 > F.col("n"), F.lit(1 << i)).otherwise(F.lit(0)) for i in range(BITS // 2)]
-    high = [F.when(F.shiftrightunsigned(f"v{i}", 32) * 2 > F.col("n"), F.shiftleft(F.lit(1).cast("long"), i + 32)).otherwise(F.lit(0)) for i in range(BITS // 2)]
-    joined = low[0].cast("long")
-    for bit in low[1:] + high:
-        joined = joined.bitwiseOR(bit.cast("long"))
+    bits = [F.when(F.col(f"v{i}") * 2 > F.col("n"), F.shiftleft(F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long")) for i in range(BITS)]
+    joined = bits[0]
+    for bit in bits[1:]:
+        joined = joined.bitwiseOR(bit)
     return counted.select("digest", joined.alias("fingerprint"))
 
 

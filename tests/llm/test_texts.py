@@ -79,6 +79,16 @@ def test_fingerprints_and_search_as_by_brute_force(spark):
     assert apart(text, rows[2][0]) < 12 < 18 < apart(text, text[::-1]) and of[""] == of[None] == 0
 
 
+def test_fingerprints_of_texts_with_billions_of_copies(spark, monkeypatch):
+    rows = spark.createDataFrame([(" ".join(f"w{i}" for i in range(n)),) for n in (1, 7, 300)], "text string")
+    want = sorted(simhash.fingerprints(rows).collect())
+    # Each row counts as often as if there were so many copies of it.
+    copies, add, count = 1 << 32, F.sum, F.count
+    monkeypatch.setattr(F, "sum", lambda votes: add(votes * F.lit(copies)))
+    monkeypatch.setattr(F, "count", lambda terms: count(terms) * F.lit(copies))
+    assert sorted(simhash.fingerprints(rows).collect()) == want
+
+
 def test_chat_examples_hold_each_reply_once(spark):
     # Made-up turns, some of them control strings.
     said = {
