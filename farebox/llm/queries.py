@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import byte_bpe, decontaminate, jaccard_join, language, quality, sharding, substring_dedup, token_counts
+from farebox.llm import byte_bpe, clusters, decontaminate, jaccard_join, language, quality, sharding, substring_dedup, token_counts
 from farebox.session import checkpointed, work_root
 
 
@@ -83,3 +84,13 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = quality.train(found.where(~held_out).join(read(spark, sf_dir, "labels"), "doc_id"))
     scored = found.select("doc_id", held_out.alias("held_out"), quality.quality_score("features", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector's cluster of eight and distance, the summed distances, and a digest of its centroid."""
+    found, centroids = clusters.cluster(read(spark, sf_dir, "embeddings"))
+    found = checkpointed(found)
+    digests = [(i, hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest()) for i, centroid in enumerate(centroids)]
+    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).join(spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster")
+    inertia = found.agg(F.sum("distance")).first()[0]
+    return found.join(F.broadcast(sums), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", F.lit(inertia).cast("long").alias("inertia"), "centroid_sha256")
