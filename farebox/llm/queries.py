@@ -5,11 +5,14 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm import byte_bpe, clusters, decontaminate, jaccard_join, language, quality, sharding, substring_dedup, token_counts
+from farebox.llm.prefix_trie import Trie
 from farebox.session import checkpointed, work_root
 
 
@@ -94,3 +97,35 @@ def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).join(spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster")
     inertia = found.agg(F.sum("distance")).first()[0]
     return found.join(F.broadcast(sums), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", F.lit(inertia).cast("long").alias("inertia"), "centroid_sha256")
+
+
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 over the ids of each node, which come sorted by node and id, however many there are."""
+    node, digest = None, hashlib.sha256()
+    done: list[tuple[int, int, str]] = []
+    for batch in batches:
+        for *own, conv_id in zip(*(batch[name].to_pylist() for name in ("node_conv_id", "depth", "conv_id")), strict=True):
+            if own == node:
+                digest.update(b",")
+            else:
+                if node:
+                    done.append((*node, digest.hexdigest()))
+                node, digest = own, hashlib.sha256()
+            digest.update(str(conv_id).encode())
+        if done:
+            yield pa.record_batch([list(column) for column in zip(*done, strict=True)], names=["conv_id", "depth", "ends_sha256"])
+            done = []
+    if node:
+        yield pa.record_batch([[x] for x in (*node, digest.hexdigest())], names=["conv_id", "depth", "ends_sha256"])
+
+
+def openings(trie: Trie) -> DataFrame:
+    """The nodes of a prefix trie, each with a digest of the conversations that end there."""
+    nodes, ends = trie.nodes, trie.ends
+    many = F.col("n_ends") > 1
+    named = nodes.where(many).select(F.col("conv_id").alias("node_conv_id"), "depth")
+    ordered = ends.join(named, ["node_conv_id", "depth"], "left_semi").repartition("node_conv_id", "depth").sortWithinPartitions("node_conv_id", "depth", "conv_id")
+    digests = ordered.select("node_conv_id", "depth", "conv_id").mapInArrow(_digests, "conv_id long, depth long, ends_sha256 string")
+    few = nodes.where(~many).withColumn("ends_sha256", F.sha2(F.coalesce(F.col("first_end").cast("string"), F.lit("")), 256))
+    whole = few.unionByName(nodes.where(many).join(digests, ["conv_id", "depth"]))
+    return whole.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_chars").alias("saved_tokens"), "ends_sha256")
