@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import byte_bpe, clusters, decontaminate, jaccard_join, language, quality, sharding, substring_dedup, token_counts
+from farebox.llm import byte_bpe, clusters, decontaminate, jaccard_join, language, quality, sharding, substring_dedup, token_counts, word_model
 from farebox.llm.prefix_trie import Trie
 from farebox.session import checkpointed, work_root
 
@@ -129,3 +129,9 @@ def openings(trie: Trie) -> DataFrame:
     few = nodes.where(~many).withColumn("ends_sha256", F.sha2(F.coalesce(F.col("first_end").cast("string"), F.lit("")), 256))
     whole = few.unionByName(nodes.where(many).join(digests, ["conv_id", "depth"]))
     return whole.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_chars").alias("saved_tokens"), "ends_sha256")
+
+
+def text_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability under a word model that never saw the held-out seventh."""
+    scored = word_model.score_texts(read(spark, sf_dir, "documents"), ~in_part(7, 2))
+    return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
