@@ -5,11 +5,13 @@ into fragments, one for each doubling of the frequency. Two sets that are alike
 must share an n-gram near the rare end of both, so only those n-grams propose
 partners. Overlaps are counted within each fragment separately and summed per pair.
 
-A group of documents around one n-gram is compared with its first document, the
-centre, not pair by pair. Two members that aren't both linked to the centre can
-only be alike if they share an n-gram that the centre lacks, or if the overlap of
-each with the centre would be enough for the two; exactly those pairs are compared
-in a second step, and only where they are not yet in one component.
+A group of documents around one n-gram is compared with one of its members, the
+centre, not pair by pair: the one with the fewest n-grams of its own, as edited copies
+are most like the text they were made from. Members that are linked to the centre are
+in one component. Any other can only be linked to a member if the two share enough
+n-grams that the centre lacks, or if the member is so small that the centre's are
+enough. Only members that meet so, that are not yet in one component and whose known
+overlaps leave room for a link are compared in a second step.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.components import components
@@ -87,13 +89,52 @@ def shingle_sets(docs: DataFrame, width: int, percent: int, block_bytes: int) ->
 
 
 def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Per pair and fragment, how many n-grams both share and which of b's the other lacks."""
+    """Per pair, how many n-grams both share, and which of b's a lacks, rare ones first."""
     pieces = sets.select("doc_id", F.posexplode("fragments").alias("fragment", "keys")).where(F.size("keys") > 0)
     of_b = pairs.join(pieces.withColumnRenamed("doc_id", "b"), "b")
     of_a = pieces.select(F.col("doc_id").alias("a"), "fragment", F.col("keys").alias("keys_a"))
     both = of_b.join(of_a, ["a", "fragment"], "left")
     lacks = F.when(F.col("keys_a").isNull(), F.col("keys")).otherwise(F.array_except("keys", "keys_a"))
-    return both.select(*pairs.columns, F.size("keys").alias("held"), lacks.alias("lacks")).withColumn("shared", F.col("held") - F.size("lacks"))
+    counted = both.select(*pairs.columns, "fragment", F.size("keys").alias("held"), lacks.alias("lacks"))
+    ordered = F.array_sort(F.collect_list(F.struct("fragment", "lacks")))
+    return counted.groupBy(*pairs.columns).agg(F.sum(F.col("held") - F.size("lacks")).alias("shared"), F.flatten(F.transform(ordered, lambda x: x["lacks"])).alias("lacks"))
+
+
+def _size_class(size: Column) -> Column:
+    """The place of a size among classes that are less than 1 % wide, or hold one size."""
+    shift = F.greatest(F.length(F.bin(size)) - 8, F.lit(0))
+    return shift * 128 + F.floor(size / F.pow(F.lit(2), shift)).cast("int")
+
+
+def _least_size(size_class: Column) -> Column:
+    """The smallest size of a class."""
+    return F.when(size_class < 256, size_class).otherwise((size_class % 128 + 128) * F.pow(F.lit(2), F.floor(size_class / 128) - 1)).cast("long")
+
+
+def _second_pairs(stars: DataFrame, percent: int) -> DataFrame:
+    """Members of one star that may be linked to each other, though not both to the centre.
+
+    ``stars`` has a pair per row, with both sizes and b's component. Two documents of
+    given sizes need a certain overlap. What one of them does not share with the centre
+    must come from n-grams that the centre lacks. So if it has too few of these, it is
+    done, and if it needs several, its most common ones need not meet. Partners are
+    taken by classes of their size.
+    """
+    needs = lambda n, m: F.ceil(percent * (n + m) / (100 + percent))
+    own = stars.withColumn("of_size", _size_class(F.col("n_b"))).withColumn("more", F.size("lacks"))
+    sizes = own.select("a", "of_size").distinct().withColumn("partner", _least_size(F.col("of_size")))
+    least, most = F.ceil(F.col("n_b") * percent / 100), F.floor(F.col("n_b") * 100 / percent)
+    seeking = own.where("not linked").drop("of_size").join(sizes, "a").where(F.col("partner") <= most)
+    seeking = seeking.withColumn("needed", needs(F.col("n_b"), F.greatest("partner", least)) - F.col("shared")).where("needed <= more")
+    member = ["a", "of_size", "b", "component", "n_b", "shared", "more"]
+    rarest = F.slice("lacks", F.lit(1), (F.col("more") - F.greatest("needed", F.lit(1)) + 1).cast("int"))
+    no_key = F.lit(None).cast("long").alias("key")
+    asked = seeking.select(*member, F.explode(rarest).alias("key")).union(seeking.where("needed <= 0").select(*member, no_key))
+    asked = asked.toDF("a", "of_size", "u", "of_u", "n_u", "shared_u", "more_u", "key")
+    offered = own.select(*member, F.explode("lacks").alias("key")).union(own.select(*member, no_key))
+    met = (asked["a"] == offered["a"]) & (asked["of_size"] == offered["of_size"]) & asked["key"].eqNullSafe(offered["key"]) & (F.col("of_u") != F.col("component"))
+    room = F.least("shared_u", "shared") + F.least("more_u", "more") >= needs(F.col("n_u"), F.col("n_b"))
+    return asked.join(offered, met & room).select(F.least("u", "b").alias("a"), F.greatest("u", "b").alias("b")).distinct()
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75, block_bytes: int = 8 << 20) -> DataFrame:
@@ -107,40 +148,21 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75, block_
     id are left out, as nothing could name them.
     """
     sets = checkpointed(shingle_sets(docs, width, percent, block_bytes))
-    sizes = sets.select("doc_id", "n_shingles", "class_id")
+    # The more documents have its n-grams, in doublings, the more a text is like those around it.
+    doublings = F.aggregate(F.transform("fragments", lambda keys, i: (i + 1) * F.size(keys)), F.lit(0), lambda a, b: a + b)
+    sizes = sets.select("doc_id", "n_shingles", "class_id", (doublings / F.greatest("n_shingles", F.lit(1))).alias("common"))
     alike = F.col("shared") * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))
 
     def compared(pairs: DataFrame) -> DataFrame:
-        """The pairs with both set sizes."""
+        """The pairs with what they share, and whether that links them."""
         of = lambda side: sizes.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"))
-        return pairs.join(of("a"), "a").join(of("b"), "b")
-
-    proposed = sets.select("doc_id", F.explode("rare").alias("key"))
-    centres = proposed.groupBy("key").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
-    pairs = proposed.join(centres, "key").where("doc_id > a").select("a", F.col("doc_id").alias("b")).distinct()
-    stars = _overlaps(pairs, sets).groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.flatten(F.collect_list("lacks")).alias("lacks"))
-    stars = checkpointed(compared(stars).withColumn("linked", alike))
-
-    links = stars.where("linked").select("a", "b")
-    known = components(links)
-    placed = stars.join(known.withColumnRenamed("node", "b"), "b", "left").withColumn("component", F.coalesce("component", "b"))
-    unsettled = placed.groupBy("a").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("linked").alias("all_linked")).where("low < high and not all_linked").select("a")
-    placed = checkpointed(placed.join(unsettled, "a", "left_semi").select(F.col("a").alias("centre"), "b", "component", "linked", "shared", "n_b", "lacks"))
-
-    lacking = placed.select("centre", "b", "component", "linked", F.explode("lacks").alias("key"))
-    mixed = lacking.groupBy("centre", "key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("centre", "key")
-    lacking = lacking.join(mixed, ["centre", "key"], "left_semi")
-    loose = placed.where("not linked")
-    room = F.floor((F.col("shared") * (100 + percent) - percent * F.col("n_b")) / percent)
-    least = F.ceil(F.col("n_b") * percent / 100)
-    sized = loose.where(room >= least).select("centre", F.col("b").alias("u"), F.col("component").alias("of_u"), F.explode(F.sequence(least, room)).alias("n_b"), F.col("n_b").alias("n_u"))
-
-    def second(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
-        return left.join(right, on).where("of_u != component").select(F.least("u", "b").alias("a"), F.greatest("u", "b").alias("b"))
-
-    by_key = second(lacking.where("not linked").select("centre", "key", F.col("b").alias("u"), F.col("component").alias("of_u")), lacking, ["centre", "key"])
-    by_size = second(sized, placed.where(F.col("n_b") > 0), ["centre", "n_b"])
-    rest = compared(_overlaps(by_key.union(by_size).distinct(), sets).groupBy("a", "b").agg(F.sum("shared").alias("shared"))).where(alike)
-
-    found = components(links.union(rest.select("a", "b")))
+        return checkpointed(_overlaps(pairs, sets).join(of("a"), "a").join(of("b"), "b").withColumn("linked", alike))
+
+    proposed = sets.select(F.explode("rare").alias("key"), "doc_id").join(sizes.select("doc_id", "common"), "doc_id")
+    centres = proposed.groupBy("key").agg(F.min(F.struct(-F.col("common"), "doc_id"))["doc_id"].alias("a"), F.count("*").alias("n")).where("n > 1")
+    stars = compared(proposed.join(centres, "key").where("doc_id != a").select("a", F.col("doc_id").alias("b")).distinct())
+    found = components(stars.where("linked").select("a", "b"))
+    placed = checkpointed(stars.join(found.withColumnRenamed("node", "b"), "b", "left").withColumn("component", F.coalesce("component", "b")))
+    rest = compared(_second_pairs(placed, percent)).where("linked").select("a", "b")
+    found = components(rest.union(found))
     return sizes.join(found.withColumnRenamed("node", "class_id"), "class_id", "left").select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "class_id")).otherwise(F.col("doc_id")).alias("component_id"))
