@@ -26,8 +26,8 @@ from farebox.session import work_root
 
 #: What stands before a text's first word, and after its last.
 START, END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
-#: Longer n-grams are told apart by so many bits below their range: about one in some thousands is mistaken.
-_BITS = 32
+#: So many bits below their range tell keys apart: of longer n-grams, one in some thousands is mistaken.
+_BITS = {"word": 48, "more": 32}
 #: Weights differ by the binary logarithm of the context's count.
 _CLASSES = 64
 
@@ -51,6 +51,16 @@ def _unpack(data: bytes) -> np.ndarray:
     return values.view(np.uint64).ravel()
 
 
+def _press(values: np.ndarray) -> bytes:
+    """Packed numbers for the shuffle, whose own compression sees no patterns in them."""
+    data = _pack(values)
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def _unpress(data: bytes) -> np.ndarray:
+    return _unpack(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True))
+
+
 def _grams(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash of the 1-gram to n-gram that ends at each token, and each text's number of tokens."""
     words, text_of = word_hashes([text.translate(ASCII_LOWER) for text in texts])
@@ -66,18 +76,17 @@ def _questions(kind: str, keys: np.ndarray, held: np.ndarray, block: int, bucket
     """Packed sorted distinct keys with the times the block has each, one row for each range of keys."""
     bits = buckets.bit_length() - 1
     edges = [0, *np.searchsorted(keys, np.arange(1, buckets, dtype=np.uint64) << np.uint64(64 - bits)), len(keys)] if bits else [0, len(keys)]
-    if kind == "more":
-        keys = (keys << np.uint64(bits)) >> np.uint64(64 - _BITS)
+    keys = (keys << np.uint64(bits)) >> np.uint64(64 - _BITS[kind])
     spans = [(i, a, b) for i, (a, b) in enumerate(zip(edges, edges[1:], strict=False)) if b > a]
-    packed = [_pack(np.diff(keys[a:b], prepend=np.uint64(0))) for _, a, b in spans]
-    columns = [pa.array([kind] * len(spans), pa.string()), pa.array([i for i, _, _ in spans], pa.int32()), pa.array([block] * len(spans), pa.int32()), pa.array(packed, pa.binary()), pa.array([_pack(held[a:b]) for _, a, b in spans], pa.binary())]
+    packed = [_press(np.diff(keys[a:b], prepend=np.uint64(0))) for _, a, b in spans]
+    columns = [pa.array([kind] * len(spans), pa.string()), pa.array([i for i, _, _ in spans], pa.int32()), pa.array([block] * len(spans), pa.int32()), pa.array(packed, pa.binary()), pa.array([_press(held[a:b]) for _, a, b in spans], pa.binary())]
     return pa.table(columns, names=["kind", "bucket", "block", "keys", "held"])
 
 
 def _total(asked: pa.Table) -> pa.Table:
     """One range of keys: twice the total of each, plus one for the first block that holds it."""
-    keys = [np.cumsum(_unpack(x), dtype=np.uint64) for x in asked["keys"].to_pylist()]
-    held = np.concatenate([_unpack(x) for x in asked["held"].to_pylist()])
+    keys = [np.cumsum(_unpress(x), dtype=np.uint64) for x in asked["keys"].to_pylist()]
+    held = np.concatenate([_unpress(x) for x in asked["held"].to_pylist()])
     every = np.concatenate(keys)
     order = np.lexsort((held == 0, every))
     ordered = every[order]
@@ -86,13 +95,13 @@ def _total(asked: pa.Table) -> pa.Table:
     told = np.empty(len(every), np.uint64)
     told[order] = totals * np.uint64(2) + (new & (totals > 0))
     parts = np.split(told, np.cumsum([len(x) for x in keys])[:-1])
-    return pa.table([asked["kind"], asked["bucket"], asked["block"], [_pack(x) for x in parts]], names=["kind", "bucket", "block", "told"])
+    return pa.table([asked["kind"], asked["bucket"], asked["block"], [_press(x) for x in parts]], names=["kind", "bucket", "block", "told"])
 
 
 def _answers(told: pa.Table, kind: str) -> np.ndarray:
     """A block's answers of one kind, in the order of its sorted distinct keys."""
     rows = sorted((r["bucket"], r["told"]) for r in told.to_pylist() if r["kind"] == kind)
-    return np.concatenate([_unpack(x) for _, x in rows]) if rows else np.empty(0, np.uint64)
+    return np.concatenate([_unpress(x) for _, x in rows]) if rows else np.empty(0, np.uint64)
 
 
 def _without_own(grams: np.ndarray, seen: np.ndarray) -> np.ndarray:
