@@ -6,9 +6,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.jobs.inputs import LABEL_SQL, labelled_trips, read
+from farebox.jobs.inputs import LABEL_SQL, labelled_trips, read, trips
+from farebox.operators.delivery import delivery_by_day, export_outcomes
 from farebox.operators.latest import latest_per_key
-from farebox.plans import exports
+from farebox.plans import crm_push, exports
 from farebox.schema import CRM_KEY, CRM_VERSION
 from farebox.session import new_run
 
@@ -80,3 +81,38 @@ def crm_backfill_range(spark: SparkSession, sf_dir: str, first_day: dt.date = dt
 
 
 CRM_BACKFILL_RANGE_SQL = _upsert_sql("WHERE pickup_day BETWEEN DATE '2022-06-01' AND DATE '2022-06-30'")
+
+
+def crm_push_trips(spark: SparkSession, sf_dir: str, first_day: dt.date = dt.date(2022, 6, 1),
+                   last_day: dt.date = dt.date(2022, 6, 30)) -> DataFrame:
+    """Push every pickup day to a new CRM table, then a range of days again; the CRM's records."""
+    rows = trips(spark, sf_dir)
+    table = new_run(spark, "crm_push").table("crm_trip_records")
+    crm_push.create_crm_table(spark, rows, table)
+    crm_push.push_days(spark, rows, table)
+    crm_push.push_days(spark, rows, table, first_day, last_day)
+    return exports.read_target(spark, table, crm_push.RECORD)
+
+
+PUSHED_RECORDS_SQL = f"""
+SELECT DISTINCT CAST(tpep_pickup_datetime AS DATE) AS pickup_day, {", ".join(crm_push.VALUES)}
+FROM taxi_trips WHERE tpep_pickup_datetime IS NOT NULL
+"""
+"""The pushed records without their external IDs, which are digests of the other columns."""
+
+
+def crm_delivery_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per export day: rows and trips sent, and how many are missing, stale or delivered in the CRM."""
+    return delivery_by_day(export_outcomes(read(spark, sf_dir, "trip_exports"), read(spark, sf_dir, "crm_trips")))
+
+
+CRM_DELIVERY_MONITOR_SQL = """
+WITH s AS (SELECT CAST(exported_at AS DATE) AS d, trip_ref, count(*) AS n, max(exported_at) AS latest FROM trip_exports GROUP BY ALL),
+o AS (SELECT d, n, c.synced_at, latest, s.trip_ref FROM s LEFT JOIN crm_trips c ON c.trip_ref = s.trip_ref),
+days AS (SELECT CAST(unnest(generate_series(min(d)::TIMESTAMP, max(d)::TIMESTAMP, INTERVAL 1 DAY)) AS DATE) AS export_day FROM s)
+SELECT export_day, CAST(coalesce(sum(n), 0) AS BIGINT) AS rows_sent, count(o.trip_ref) AS refs_sent,
+       count(o.trip_ref) FILTER (synced_at IS NULL) AS refs_missing,
+       count(o.trip_ref) FILTER (synced_at < latest) AS refs_stale,
+       count(o.trip_ref) FILTER (synced_at >= latest) AS refs_delivered
+FROM days LEFT JOIN o ON o.d = export_day GROUP BY export_day
+"""

@@ -95,9 +95,15 @@ def upsert_table(spark: SparkSession, target_table: str, delta: DataFrame, *, ke
     in_scope = F.col(PART).isin(months) if months else F.lit(False)
     if None in touched:
         in_scope = in_scope | F.col(PART).isNull()  # records without a day sit in the default partition
+    merged = replace_months(spark, target_table, merge_by_key(target.where(in_scope), winners, key, version, synced, columns=cols), touched, day_column)
+    return {"months": sorted(m for m in touched if m is not None), "rows": merged.count()}
+
+
+def replace_months(spark: SparkSession, target_table: str, rows: DataFrame, touched: set, day_column: str = CRM_DAY) -> DataFrame:
+    """Swap in ``rows`` for all that the target holds in the ``touched`` months; returns them."""
+    target = spark.table(target_table)
     # Checkpointed: the overwrite below replaces the very partitions this reads.
-    merged = checkpointed(merge_by_key(target.where(in_scope), winners, key, version, synced, columns=cols)
-                          .withColumn(PART, _month(day_column)))
+    merged = checkpointed(rows.withColumn(PART, _month(day_column)))
     out_months = {r[0] for r in merged.select(PART).distinct().collect()}
     overwrite_partitions(merged.select(*target.columns), target_table)
     emptied = touched - out_months
@@ -105,7 +111,7 @@ def upsert_table(spark: SparkSession, target_table: str, delta: DataFrame, *, ke
         specs = ", ".join(f"PARTITION ({PART} = " + ("NULL" if m is None else f"DATE'{m.isoformat()}'") + ")"
                           for m in sorted(emptied, key=lambda m: (m is None, m)))
         spark.sql(f"ALTER TABLE {target_table} DROP IF EXISTS {specs}")
-    return {"months": sorted(m for m in touched if m is not None), "rows": merged.count()}
+    return merged
 
 
 def backfill_range(spark: SparkSession, target_table: str, delta: DataFrame, first_day: dt.date, last_day: dt.date,

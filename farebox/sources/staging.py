@@ -9,11 +9,14 @@ that fails is reported as *failed*, apart from missing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
-from farebox.session import checkpointed
 from pyspark.sql import functions as F
 
+from farebox.session import checkpointed
+
 STAGE_SCHEMA = ("filename string, file_name string, status string, bytes bigint, staged_path string, "
                 "copied_bytes bigint, error string")
 
@@ -111,7 +114,10 @@ def _fetch_batches(staging_dir: str):
 
 
 def stage_sources(manifest: DataFrame, listing: DataFrame, staging_dir: str) -> DataFrame:
-    """Copy every available month to ``staging_dir/<file_name>``; report each month.
+    """Copy every available month to ``staging_dir/<run>/<file_name>``; report each month.
+
+    Each call stages into a folder of its own, so neither an earlier version of a month
+    nor what a broken transfer left can get mixed with what is fetched now.
 
     Columns: filename, file_name, status (available, missing or failed), bytes
     (the listed size), staged_path, copied_bytes (what arrived, checked against
@@ -121,4 +127,4 @@ def stage_sources(manifest: DataFrame, listing: DataFrame, staging_dir: str) ->
     """
     plan = availability(manifest, listing)
     n = max(1, plan.count())  # one task per month; the manifest has 12 rows a year
-    return checkpointed(plan.repartition(n).mapInPandas(_fetch_batches(staging_dir), STAGE_SCHEMA))
+    return checkpointed(plan.repartition(n).mapInPandas(_fetch_batches(f"{staging_dir.rstrip('/')}/{uuid.uuid4().hex}"), STAGE_SCHEMA))

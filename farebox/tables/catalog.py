@@ -88,9 +88,20 @@ def truncate_table(spark: SparkSession, name: str) -> None:
     spark.sql(f"TRUNCATE TABLE {name}")
 
 
-def run_sql(spark: SparkSession, statement: str, args: dict | None = None) -> DataFrame:
-    """Run one statement in Spark SQL with named parameters (``:name``); errors raise."""
-    return spark.sql(statement, args=args or None)
+def run_sql(spark: SparkSession, statement: str, args: dict | None = None, database: str | None = None) -> DataFrame:
+    """Run one statement in Spark SQL with named parameters (``:name``); errors raise.
+
+    With ``database``, the statement names that database's tables plainly. Names are
+    resolved here, so the result keeps its tables whatever database is current later.
+    """
+    if database is None:
+        return spark.sql(statement, args=args or None)
+    before = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(database)
+    try:
+        return spark.sql(statement, args=args or None)
+    finally:
+        spark.catalog.setCurrentDatabase(before)
 
 
 def stored_labels(spark: SparkSession, name: str, spec: TableSpec = TRIPS) -> set[str]:
