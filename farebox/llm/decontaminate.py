@@ -15,7 +15,7 @@ CHOSEN_FOR = 16
 WORDS_A_CHANGE = 4
 MOST_WORDS = (1 << 31) - 1
 #: Letters of scripts that put no blanks between words.
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+UNSPACED = r"(?:[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]\p{M}*)"
 #: So many seed rows of test items, some 100 MB, are sent to every executor at most.
 BROADCAST_ROWS = 2_000_000
 
@@ -46,10 +46,10 @@ def seeds_for(length: int, changed: int) -> list[tuple[int, ...]]:
 
 
 def _words(text: str) -> Column:
-    """Lower-case runs of letters and digits, as hashes; a letter of a script without blanks is a word."""
+    """Lower-case runs of letters with their marks and digits, as hashes; a letter of a script without blanks is a word."""
     lower = F.lower(F.coalesce(text, F.lit("")))
     parted = F.when(lower.rlike(UNSPACED), F.regexp_replace(lower, UNSPACED, " $0 ")).otherwise(lower)
-    words = F.filter(F.split(parted, r"[^\p{L}\p{N}]+"), lambda word: word != "")
+    words = F.filter(F.split(parted, r"[^\p{L}\p{M}\p{N}]+"), lambda word: word != "")
     return F.transform(words, lambda word: F.xxhash64(word))
 
 

@@ -7,12 +7,12 @@ logarithm of that text's length, describes the text best.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +20,7 @@ UNDETERMINED = "und"
 #: Characters of a text that are parsed on their own, many stretches side by side.
 STRETCH = 256
 _SLICE = 1 << 20
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 #: Bits of a phrase at least, as of a letter written out; or little training text would make phrases cheap.
 _LEAST_BITS = 8.0
 
@@ -127,14 +127,14 @@ def fair_share(lengths: list[int], total: int) -> int:
     return share
 
 
-def train(labelled: DataFrame, texts_each: int = 80, chars: int = 30_000) -> Model:
+def train(labelled: DataFrame, texts_each: int = 80, chars: int = 30_000) -> Model | None:
     """A model from rows of ``doc_id``, ``text`` and ``lang``.
 
     Learns from at most ``texts_each`` texts of a language, chosen by a hash of
     their id, and from ``chars`` characters of those: the bound on what reaches the
     driver. Short texts are taken whole and long ones give equal pieces from their
     middle, so no text fills a language's share. Rows without a language or a letter
-    teach nothing.
+    teach nothing; if there are no others, there is no model.
     """
     rows = labelled.where("lang is not null").where(F.col("text").rlike(r"\p{L}"))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -143,7 +143,7 @@ def train(labelled: DataFrame, texts_each: int = 80, chars: int = 30_000) -> Mod
     for r in chosen:
         lengths.setdefault(r.lang, []).append(r.length)
     if not lengths:
-        raise ValueError("no labelled text to learn from")
+        return None
     shares = F.create_map(*(F.lit(x) for lang, own in lengths.items() for x in (lang, fair_share(own, chars))))
     taken = rows.where(F.col("doc_id").isin([r.doc_id for r in chosen])).withColumn("share", shares[F.col("lang")])
     middle = F.greatest(F.floor((F.length("text") - F.col("share")) / 2), F.lit(0)).cast("int") + 1
@@ -153,11 +153,13 @@ def train(labelled: DataFrame, texts_each: int = 80, chars: int = 30_000) -> Mod
     return build_model(texts, chars)
 
 
-def identify(text: str | Column, model: Model) -> Column:
+def identify(text: str | Column, model: Model | None) -> Column:
     """``lang_pred`` and ``score`` (0 to 1) of a text column.
 
-    ``und`` with score 0 where the text is null or has no letter.
+    ``und`` with score 0 where the text is null or has no letter, or without a model.
     """
+    if model is None:
+        return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     held = SparkSession.getActiveSession().sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<lang_pred string, score double>")

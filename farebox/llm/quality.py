@@ -142,11 +142,12 @@ def train(labelled: DataFrame, max_rows: int = 20_000) -> Model:
     """A model from rows of ``doc_id``, ``features`` and ``quality`` (1 good, 0 not).
 
     At most about ``max_rows`` rows, chosen by a hash of their id, reach the driver.
+    Without labelled rows, all scores are 0.5.
     """
     rows = labelled.where("quality is not null and doc_id is not null")
     count = rows.count()
     if not count:
-        raise ValueError("no labelled rows to learn from")
+        return fit(np.zeros((1, len(FEATURES))), np.array([0.5]))
     part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(min(1, max_rows / count) * 1_000_000)
     sample = rows.where(part).select("doc_id", "features", "quality").collect() or rows.limit(1).collect()
     sample.sort(key=lambda r: r.doc_id)

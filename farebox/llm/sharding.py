@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 #: Rows that one window task ranks at a time, about.
 BUCKET_ROWS = 20_000
+#: A source with fewer rows than this for each shard is a small one.
+SMALL = 8
 
 
 def _rank(rows: DataFrame, within: list[str], place: Column, order: list[str], buckets: int) -> DataFrame:
@@ -28,8 +30,8 @@ def interleave(rows: DataFrame, source: str, key: str, shards: int, seed: int =
 
     Rows are shuffled by a seeded hash of ``key`` and ranked within their source;
     all rows sorted by rank over the source's size are cut into equal shares. So
-    shards differ by one row at most, and any stretch of the order has each source
-    in proportion. A null source is a source of its own. Rows that share a key are
+    shards differ by one row at most, and any stretch of the order has each large
+    source in proportion, and small ones together as chance deals them. A null source is a source of its own. Rows that share a key are
     ordered by all their columns' hash; which of two equal rows comes first doesn't
     matter. The columns ``shard`` and ``slot`` are replaced.
     """
@@ -45,7 +47,10 @@ def interleave(rows: DataFrame, source: str, key: str, shards: int, seed: int =
     buckets = total // BUCKET_ROWS + 1
     chance = F.shiftrightunsigned("shuffled", 11) / F.lit(float(1 << 53))
     ranked = _rank(work, ["source"], chance, ["shuffled", "tie"], buckets).join(sizes, "source")
-    ranked = ranked.withColumn("share", (F.col("rank") + 0.5) / F.col("size")).drop("rank", "size").withColumn("all", F.lit(0))
+    # Sources of few rows start at places of their own, or those of one size would all meet in the same shards.
+    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit("offset"), "source"), 11) / F.lit(float(1 << 53))
+    offset = F.when(F.col("size") < SMALL * shards, chance).otherwise(0.5)
+    ranked = ranked.withColumn("share", (F.col("rank") + offset) / F.col("size")).drop("rank", "size").withColumn("all", F.lit(0))
     placed = _rank(ranked, ["all"], F.col("share"), ["shuffled", "source", "tie"], buckets)
     shard = F.floor(F.col("rank") * shards / F.lit(total))
     first = F.ceil(F.col("shard") * total / F.lit(shards))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.llm.shared_keys import ANSWERED, ASKED, answers, ask, told
-from farebox.llm.texts import block_count, block_of, text_bytes, window_hashes, word_hashes
+from farebox.llm.texts import block_count, block_of, free_name, text_bytes, window_hashes, word_hashes
 
 PERIOD = 7
 COVER = (0, 1, 3)
@@ -79,7 +79,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, block_bytes: int = 8 << 20
     docs = docs.drop("n_words", "n_removed")
     rest = [c for c in docs.columns if c not in ("doc_id", "text")]
     blocks = block_count(docs, "text", block_bytes)
-    dealt = docs.select(block_of("doc_id", blocks).alias("block"), F.col("doc_id").cast("long").alias("doc_id"), "text", F.struct(F.lit(0).alias("none"), *rest).alias("rest"))
+    dealt = docs.select(block_of("doc_id", blocks).alias("block"), F.col("doc_id").cast("long").alias("doc_id"), "text", F.struct(F.lit(0).alias(free_name("none", rest)), *rest).alias("rest"))
 
     def ask_anchors(rows: pa.Table) -> pa.Table:
         _, hashes = _anchors(*word_hashes(text_bytes(rows["text"])), window - PERIOD + 1)

@@ -97,6 +97,14 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return mixed(value)
 
 
+def free_name(name: str, columns: Iterable[str]) -> str:
+    """The name, made longer until no column has it in any case."""
+    taken = {column.lower() for column in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def text_bytes(column) -> list[bytes]:
     """The UTF-8 bytes of an Arrow string column; a null text is empty."""
     return [text or b"" for text in column.cast("binary").to_pylist()]

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from farebox.llm.byte_bpe import Remembered, in_turns, stretches
+from farebox.llm.texts import free_name
 
 CACHE = "content string, tokenizer string, n_tokens long"
 
@@ -94,6 +95,7 @@ def cached_token_counts(docs: DataFrame, tokenizer_file: str, cache: str) -> Dat
     missing = texts.join(stored().select("content"), "content", "left_anti").dropDuplicates(["content"])
     counted = missing.select("content", F.lit(version).alias("tokenizer"), count_tokens("text", tokenizer_file).alias("n_tokens"))
     counted.write.mode("append").parquet(cache)
-    known = stored().withColumnRenamed("content", "_content")
     docs = docs.drop("n_tokens")
-    return docs.withColumn("_content", content).join(known, "_content").select(*docs.columns, "n_tokens")
+    key = free_name("content", docs.columns)
+    known = stored().withColumnRenamed("content", key)
+    return docs.withColumn(key, content).join(known, key).select(*docs.columns, "n_tokens")
