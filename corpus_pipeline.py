@@ -13,15 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm import byte_bpe, decontaminate, jaccard_join, quality, queries, substring_dedup
+from farebox.llm.texts import free_name
 from farebox.session import checkpointed, work_root
 
+#: A document goes for a benchmark item only if the item has so many words.
+LEAST_ITEM = 5
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality model, trained on the labelled ones, takes for good."""
-    found = checkpointed(docs.withColumn("_features", quality.text_features("text")))
+    own = free_name("features", docs.columns)
+    found = checkpointed(docs.withColumn(own, quality.text_features("text")))
     labels = queries.read(spark, sf_dir, "labels").select("doc_id", "quality")
-    model = quality.train(found.select("doc_id", F.col("_features").alias("features")).join(labels, "doc_id"))
-    return found.where(quality.quality_score("_features", model) >= 0.5).drop("_features")
+    model = quality.train(found.select("doc_id", F.col(own).alias("features")).join(labels, "doc_id"))
+    return found.where(quality.quality_score(own, model) >= 0.5).drop(own)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +43,12 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that hold no passage of the benchmark."""
-    leaks = decontaminate.contaminated(docs, queries.read(spark, sf_dir, "benchmark")).select("doc_id").distinct()
+    """The documents that hold no passage of the benchmark.
+
+    Items of fewer than ``LEAST_ITEM`` words are left out: a clean text has them by chance.
+    """
+    found = decontaminate.contaminated(docs, queries.read(spark, sf_dir, "benchmark"))
+    leaks = found.where(F.col("item_words") >= LEAST_ITEM).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
 
 
