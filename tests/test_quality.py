@@ -53,3 +53,16 @@ def test_mislabelled_rows(spark):
                        if r[2] is not None and r[3] is not None
                        and (r[2].year, r[2].month) != (2000 + int(r[3][:2]), int(r[3][3:])))
     assert got == expected and sum(got.values()) == 52
+
+
+def test_event_sums_keep_nan_and_huge_values(spark, tmp_path):
+    import datetime as dt
+    import math
+
+    from farebox.jobs.rollups import events_daily_rollup
+
+    day = dt.datetime(2023, 1, 1)
+    rows = [("nan", day, math.nan), ("nan", day, 1.0), ("huge", day, 1e30), ("huge", day, 1.0), ("plain", day, 0.1), ("plain", day, 0.2), ("none", day, None)]
+    spark.createDataFrame(rows, "event_type string, ts timestamp_ntz, value double").write.parquet(f"{tmp_path}/events.parquet")
+    got = {r.event_type: r.sum_value for r in events_daily_rollup(spark, str(tmp_path)).collect()}
+    assert math.isnan(got.pop("nan")) and got == {"huge": 1e30, "plain": 0.3, "none": None}
