@@ -22,7 +22,9 @@ import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from farebox.functions.labels import check_label
 from farebox.operators.batches import batch_row_counts
 from farebox.schema import TRIPS, TableSpec
 from farebox.sources.manifest import month_manifest
@@ -46,7 +48,7 @@ class LoadResult:
 
 def _plan(spark: SparkSession, table: str, listing: DataFrame, start_year: int, end_year: int):
     manifest = month_manifest(spark, start_year, end_year)
-    loaded = stored_labels(spark, table)  # once, before anything is fetched; from the file listing
+    loaded = stored_labels(spark, table)  # once, before anything is fetched; from the commit records
     months = availability(manifest, listing).orderBy("filename").collect()
     return months, loaded
 
@@ -76,14 +78,15 @@ def load_months(spark: SparkSession, table: str, candidates: DataFrame, listing:
     rejected = sorted(m["file_name"] for m in fetch if m not in valid)
     for name in rejected:
         log.warning("rejected %s: %d rows break the declared schema", name, per_file[name]["bad_rows"])
-    with_rows = [m["file_name"] for m in valid if m["file_name"] in per_file]
+    filled = [m for m in valid if m["file_name"] in per_file]
+    with_rows = [m["file_name"] for m in filled]
     rows = guarded(restrict_to(scoped, SOURCE_FILE, with_rows)).select(*spec.names)
     labels = [m["filename"] for m in months]
     before = batch_row_counts(restrict_to(spark.table(table), spec.label_column, labels)) if method == "replace" else {}
     written = 0
     if with_rows:
         try:
-            written = replace_batches(rows, table, spec)
+            written = replace_batches(rows, table, spec, [m["filename"] for m in filled])
         except Exception as exc:
             raise RuntimeError(f"writing {', '.join(with_rows)} to {table} failed") from exc
     if method == "replace":
@@ -126,17 +129,15 @@ APPEND_REPORT = "filename string, row_count bigint"
 def append_batch(spark: SparkSession, table: str, rows: DataFrame, label: str, spec: TableSpec = TRIPS) -> DataFrame:
     """Append one conformed batch under its label partition; one row ``(filename, row_count)``.
 
-    Every row must carry ``label``; nothing is deduplicated, so appending the
-    same batch twice doubles it.  A failed write raises and reports nothing.
+    A row with another label fails the write.  Nothing is deduplicated, so appending
+    the same batch twice doubles it.  A failed write raises and reports nothing.
     """
-    from pyspark.sql import functions as F
-
-    from farebox.functions.labels import check_label
-
     check_label(label)
-    labelled = rows.withColumn(spec.label_column, F.lit(label))
+    column = F.col(spec.label_column)
+    other = F.raise_error(F.concat(F.lit(f"a row of batch {label} is labelled "), F.coalesce(column, F.lit("NULL"))))
+    checked = rows.withColumn(spec.label_column, F.when(column == label, column).otherwise(other.cast("string")))
     try:
-        n = append_rows(labelled, table, spec)
+        n = append_rows(checked, table, spec, [label])
     except Exception as exc:
         raise RuntimeError(f"appending batch {label} to {table} failed") from exc
     return spark.createDataFrame([(label, n)], APPEND_REPORT)

@@ -45,7 +45,7 @@ def repair_table(spark: SparkSession, table: str, candidates: DataFrame, rollup_
     if damaged:
         log.info("reloading %s", ", ".join(sorted(damaged)))
         names = [valid[x][SOURCE_FILE] for x in damaged]
-        replace_batches(guarded(restrict_to(candidates, SOURCE_FILE, names)).select(*spec.names), table, spec)
+        replace_batches(guarded(restrict_to(candidates, SOURCE_FILE, names)).select(*spec.names), table, spec, sorted(damaged))
     if rollup_table:
         refresh_rollup(spark, table, rollup_table)
     rejected = [r[label] for r in files if r["status"] != "valid"]

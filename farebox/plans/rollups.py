@@ -5,9 +5,9 @@ does nothing if that table exists.
 
 ``refresh_rollup`` keeps it current after appends, replaces and deletes without
 rescanning unchanged batches.  It stores a partial rollup per batch label
-(``<rollup>_parts``) and a ledger of the data files each partial was built from
+(``<rollup>_parts``) and a ledger of the commit each partial was built from
 (``<rollup>_sources``).  A refresh compares the ledger with the trip table's
-current file listing: labels whose files changed (appended, replaced, or left
+commit records: labels with another commit (appended, replaced, or left
 stale by a crash between the fact write and an earlier refresh) are re-aggregated
 with partition pruning, partials of removed labels are dropped, and the partials
 are merged (sum of sums, max of maxima, min of minima) into the stored rollup.
@@ -20,10 +20,9 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.labels import check_label
 from farebox.operators.rollup import bucket_rollup, merge_partials, trip_rollup
 from farebox.schema import TRIPS
-from farebox.tables.catalog import DYNAMIC_OVERWRITE, current_files
+from farebox.tables.commits import DYNAMIC_OVERWRITE, changes_since, drop_batches, settle
 
 LABEL = TRIPS.label_column
 ROLLUP_COLUMNS = ["pulocationid", "bucket", "sum_pax", "high_pax", "sum_fare", "max_fare", "low_fare"]
@@ -39,20 +38,11 @@ def materialize_rollup(spark: SparkSession, fact_table: str, rollup_table: str)
     return True
 
 
-def _ensure(spark: SparkSession, rollup_table: str) -> tuple[str, str]:
-    parts, ledger = f"{rollup_table}_parts", f"{rollup_table}_sources"
+def _ensure(spark: SparkSession, rollup_table: str) -> str:
+    parts = f"{rollup_table}_parts"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {parts} ({_ROLLUP_DDL}, {LABEL} string) USING parquet PARTITIONED BY ({LABEL}) {DYNAMIC_OVERWRITE}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {ledger} (files array<string>, {LABEL} string) USING parquet PARTITIONED BY ({LABEL}) {DYNAMIC_OVERWRITE}")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {rollup_table} ({_ROLLUP_DDL}) USING parquet")
-    return parts, ledger
-
-
-def _drop(spark: SparkSession, table: str, labels: list[str | None]) -> None:
-    """Drop the label partitions of ``table`` (NULL: the default partition) in one statement."""
-    if labels:
-        specs = ", ".join(f"PARTITION ({LABEL} = " + ("NULL" if label is None else f"'{check_label(label)}'") + ")"
-                          for label in labels)
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
+    return parts
 
 
 def changed_rows(spark: SparkSession, fact_table: str, labels: list[str | None]):
@@ -60,10 +50,6 @@ def changed_rows(spark: SparkSession, fact_table: str, labels: list[str | None])
     return spark.table(fact_table).where(_in_labels(labels))
 
 
-def _label_order(label: str | None) -> tuple[bool, str]:
-    return label is None, label or ""
-
-
 def _in_labels(labels: list[str | None]):
     named = [label for label in labels if label is not None]
     cond = F.col(LABEL).isin(named) if named else F.lit(False)
@@ -72,27 +58,14 @@ def _in_labels(labels: list[str | None]):
 
 def refresh_rollup(spark: SparkSession, fact_table: str, rollup_table: str) -> dict[str, list[str]]:
     """Bring ``rollup_table`` up to date with ``fact_table``; returns what changed."""
-    parts, ledger = _ensure(spark, rollup_table)
-    current = current_files(spark, fact_table)
-    recorded = {r[LABEL]: list(r["files"]) for r in spark.table(ledger).collect()}
-    stored = {r[0] for r in spark.table(parts).select(LABEL).distinct().collect()}
-    changed = sorted((label for label, files in current.items() if recorded.get(label) != files), key=_label_order)
-    removed = sorted((label for label in recorded.keys() | stored if label not in current), key=_label_order)
-    # The ledger is put right last: until the merged rollup is stored, changed labels
-    # are missing from it and removed ones still in it, so a refresh after a stop
-    # anywhere in between sees them and does the work again.
-    if changed:
-        _drop(spark, ledger, [label for label in changed if label in recorded])
-        _drop(spark, parts, [label for label in changed if label in stored])
-        fact = changed_rows(spark, fact_table, changed)
-        bucket_rollup(fact, extra_keys=[LABEL]).select(*ROLLUP_COLUMNS, LABEL).write.insertInto(parts)
-    _drop(spark, parts, [label for label in removed if label in stored])
-    if changed or removed:
+    parts, ledger = _ensure(spark, rollup_table), f"{rollup_table}_sources"
+    changes = changes_since(spark, fact_table, ledger, LABEL)
+    if changes.changed or changes.removed:
+        drop_batches(spark, parts, changes.changed + changes.removed, LABEL)
+        if changes.changed:
+            fact = changed_rows(spark, fact_table, changes.changed)
+            bucket_rollup(fact, extra_keys=[LABEL]).select(*ROLLUP_COLUMNS, LABEL).write.insertInto(parts)
         merged = merge_partials(spark.table(parts))
         merged.select(*ROLLUP_COLUMNS).write.mode("overwrite").insertInto(rollup_table)
-    if changed:
-        rows = [(current[label], label) for label in changed]
-        spark.createDataFrame(rows, f"files array<string>, {LABEL} string").write.insertInto(ledger)
-    _drop(spark, ledger, removed)
-    return {"changed": changed, "removed": removed}
-
+        settle(spark, ledger, changes, LABEL)
+    return {"changed": changes.changed, "removed": changes.removed}

@@ -10,7 +10,7 @@ dynamic partition overwrite.  Rejected files are recorded by name in a report
 table.  Both writes replace per label or per file, so replaying a batch after
 a crash rewrites the same rows: a restart never loads a file twice.  A month may
 land as a folder of part files over several batches; each batch loads all parts
-that are there, so the last one leaves the whole month.
+that are there, so the last one leaves the whole month, or none of it if a late part is bad.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from farebox.functions.labels import SEGMENT_PATTERN, monthly_file_name
 from farebox.schema import TRIPS, TableSpec
 from farebox.sources.trip_files import conform_all, file_report, group_by_layout, guarded, restrict_to
-from farebox.tables.catalog import DYNAMIC_OVERWRITE, create_table, overwrite_partitions, replace_batches
+from farebox.tables.catalog import DYNAMIC_OVERWRITE, create_table, delete_batch, overwrite_partitions, replace_batches
 
 log = logging.getLogger(__name__)
 
@@ -74,6 +74,8 @@ def load_landed_files(spark: SparkSession, paths: list[str], table: str, report_
     for r in outcomes:
         if r["status"] != "valid":
             log.warning("landed file %s rejected: %d rows break the declared schema", r["source_file"], r["bad_rows"])
+            if r[spec.label_column] is not None:
+                delete_batch(spark, table, r[spec.label_column], spec)  # parts that landed before and were valid
     if good:
         replace_batches(guarded(restrict_to(candidates, "source_file", good)).select(*spec.names), table, spec)
     by_name = {_file_name(p): p for p in paths}

@@ -5,21 +5,19 @@ appending adds files under it, replacing a batch is a dynamic partition
 overwrite (new files are written before the old partition is swapped out),
 deleting a batch drops its partition, and truncating keeps the table and its
 schema registered.  Rows are written rebalanced on the label, so one huge batch
-is split across tasks, and sorted by pickup time inside each file.
+is split across tasks, and sorted by pickup time inside each file.  Every change is
+noted in the table's commit records (``farebox.tables.commits``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.labels import check_label
 from farebox.schema import TRIPS, TableSpec
-
-
-DYNAMIC_OVERWRITE = "OPTIONS (partitionOverwriteMode 'dynamic')"
-"""Storage option of every partitioned table farebox creates: an overwrite replaces
-only the partitions the new rows fall in, whatever the session's setting."""
+from farebox.tables.commits import DYNAMIC_OVERWRITE, batch_commits, committing, drop_batches, keep_records
 
 
 def create_table(spark: SparkSession, name: str, spec: TableSpec = TRIPS, *, partitioned: bool = True) -> None:
@@ -49,43 +47,55 @@ def overwrite_partitions(df: DataFrame, name: str) -> None:
     df.write.mode("overwrite").insertInto(name)
 
 
-def _write(df: DataFrame, name: str, spec: TableSpec, overwrite: bool) -> int:
+def _write(df: DataFrame, name: str, spec: TableSpec, overwrite: bool, labels: Sequence[str] | None) -> int:
+    label = spec.label_column
+    if labels is None:
+        labels = [r[0] for r in df.select(label).distinct().collect()]  # reads the label alone
     obs = Observation("written")
     out = _ordered(df, spec).observe(obs, F.count(F.lit(1)).alias("rows"))
     try:
-        if overwrite:
-            overwrite_partitions(out, name)
-        else:
-            out.write.insertInto(name)
+        with committing(df.sparkSession, name, labels, label):
+            if overwrite:
+                overwrite_partitions(out, name)
+            else:
+                out.write.insertInto(name)
     except Exception as exc:
         raise RuntimeError(f"write to {name} failed: {exc}") from exc
     return int(obs.get["rows"])
 
 
-def append_rows(df: DataFrame, name: str, spec: TableSpec = TRIPS) -> int:
-    """Append conformed rows under their label partitions; returns rows written."""
-    return _write(df, name, spec, overwrite=False)
+def append_rows(df: DataFrame, name: str, spec: TableSpec = TRIPS, labels: Sequence[str] | None = None) -> int:
+    """Append conformed rows under their label partitions; returns rows written.
 
+    ``labels`` names the batches in ``df`` where the caller knows them; otherwise they are looked up.
+    """
+    return _write(df, name, spec, False, labels)
 
-def replace_batches(df: DataFrame, name: str, spec: TableSpec = TRIPS) -> int:
+
+def replace_batches(df: DataFrame, name: str, spec: TableSpec = TRIPS, labels: Sequence[str] | None = None) -> int:
     """Replace exactly the label partitions present in ``df``; others stay.
 
     The new files are written first and swapped in at commit, so a failed write
     leaves the old rows in place.  An empty ``df`` replaces nothing; use
     ``delete_batch`` to empty a batch.
     """
-    return _write(df, name, spec, overwrite=True)
+    return _write(df, name, spec, True, labels)
 
 
-def delete_batch(spark: SparkSession, name: str, label: str, spec: TableSpec = TRIPS) -> None:
-    """Remove every row of one label; a label without rows changes nothing."""
-    check_label(label)
-    spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (`{spec.label_column}` = '{label}')")
+def delete_batch(spark: SparkSession, name: str, label: str | None, spec: TableSpec = TRIPS) -> None:
+    """Remove every row of one label (None: rows without one); a label without rows changes nothing."""
+    column = spec.label_column
+    records = keep_records(spark, name, column)
+    with committing(spark, name, [label] if label in batch_commits(spark, name, column) else [], column):
+        drop_batches(spark, name, [label], column)
+    drop_batches(spark, records, [label], column)
 
 
-def truncate_table(spark: SparkSession, name: str) -> None:
+def truncate_table(spark: SparkSession, name: str, spec: TableSpec = TRIPS) -> None:
     """Empty the table, keeping it, its schema and its partitioning registered."""
-    spark.sql(f"TRUNCATE TABLE {name}")
+    with committing(spark, name, list(batch_commits(spark, name, spec.label_column)), spec.label_column):
+        spark.sql(f"TRUNCATE TABLE {name}")
+    spark.sql(f"TRUNCATE TABLE {keep_records(spark, name, spec.label_column)}")
 
 
 def run_sql(spark: SparkSession, statement: str, args: dict | None = None, database: str | None = None) -> DataFrame:
@@ -105,13 +115,9 @@ def run_sql(spark: SparkSession, statement: str, args: dict | None = None, datab
 
 
 def stored_labels(spark: SparkSession, name: str, spec: TableSpec = TRIPS) -> set[str]:
-    """Labels with at least one row, from the file listing: no data is read.
-
-    Writes never leave a data file without rows, so a label is loaded exactly
-    when its partition holds a file; a truncated or dropped batch has none,
-    even if the catalog still lists its partition.
-    """
-    return {label for label in current_files(spark, name, spec) if label is not None}
+    """Labels whose batch was written whole, from the commit records: no file is listed or read."""
+    commits = batch_commits(spark, name, spec.label_column)
+    return {label for label, c in commits.items() if c.whole and label is not None}
 
 
 def current_files(spark: SparkSession, name: str, spec: TableSpec = TRIPS) -> dict[str, list[str]]:

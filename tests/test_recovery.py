@@ -8,15 +8,18 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from farebox.jobs.inputs import read, trip_candidates
 from farebox.operators.percentile import above_percentile
 from farebox.operators.quality import batch_quality_summary
 from farebox.operators.rollup import trip_rollup
 from farebox.plans import rollups
+from farebox.plans.ingest import append_batch, load_months
 from farebox.schema import TRIP_FILE_DDL, TRIPS
 from farebox.session import new_run
 from farebox.sources import csv_text
 from farebox.streaming import file_loader
-from farebox.tables.catalog import append_rows, create_table, delete_batch
+from farebox.tables.catalog import append_rows, create_table, delete_batch, stored_labels
+from farebox.tables.commits import committing
 from tests.bags import bag
 
 
@@ -62,7 +65,7 @@ def test_refresh_after_a_stop_at_any_write(spark, monkeypatch, stop_at):
         return step
 
     with monkeypatch.context() as m:
-        for name in ("_drop", "bucket_rollup", "merge_partials"):
+        for name in ("changes_since", "drop_batches", "bucket_rollup", "merge_partials", "settle"):
             m.setattr(rollups, name, stopping(getattr(rollups, name)))
         try:
             rollups.refresh_rollup(spark, table, rollup)
@@ -72,6 +75,39 @@ def test_refresh_after_a_stop_at_any_write(spark, monkeypatch, stop_at):
     assert bag(spark.table(rollup).collect()) == bag(trip_rollup(spark.table(table)).select(*rollups.ROLLUP_COLUMNS).collect())
 
 
+def test_half_a_month_is_not_loaded(spark, small_dir):
+    table = new_run(spark, "half_test").table("trips")
+    create_table(spark, table)
+    month = trip_candidates(spark, small_dir).where("filename = '22-01'")
+    with pytest.raises(KeyboardInterrupt), committing(spark, table, ["22-01"], "filename"):
+        month.limit(5).select(*TRIPS.names).write.insertInto(table)
+        raise KeyboardInterrupt
+    assert stored_labels(spark, table) == set() and spark.table(table).count() == 5
+    listing = read(spark, small_dir, "source_listing").where("file_name = 'yellow_tripdata_2022-01.parquet'")
+    for status in ("loaded", "skipped"):
+        report = load_months(spark, table, month, listing, 2022, 2022).report
+        assert report.where("filename = '22-01'").first().status == status
+        assert bag(spark.table(table).collect()) == bag(month.select(*TRIPS.names).collect())
+
+
+def test_a_late_bad_part_takes_its_month_away(spark):
+    run = new_run(spark, "late_test")
+    landing, table = run.folder("landing"), run.table("trips")
+    good = _trips(spark, "23-01", 5).drop("filename")
+    for part in (good, good.withColumn("tpep_pickup_datetime", F.lit(None).cast("timestamp_ntz"))):
+        part.coalesce(1).write.mode("append").parquet(f"{landing}/yellow_tripdata_2023-01.parquet")
+        file_loader.start_file_loader(spark, landing, table, run.table("landed"), run.folder("ckpt")).awaitTermination()
+        assert spark.table(table).count() == (5 if part is good else 0)
+
+
+def test_a_batch_with_another_label_is_refused(spark):
+    table = new_run(spark, "label_test").table("trips")
+    create_table(spark, table)
+    with pytest.raises(RuntimeError):
+        append_batch(spark, table, _trips(spark, "23-01", 3), "23-02")
+    assert spark.table(table).count() == 0
+
+
 def test_decimal_bound_reaches_the_scan_and_keeps_ties(spark):
     path = new_run(spark, "bound_test").folder("d")
     spark.range(1, 11).select((F.col("id") * Decimal("0.1")).cast("decimal(18,4)").alias("d")).union(spark.sql("SELECT CAST(0.9 AS DECIMAL(18,4))")).write.parquet(path)

@@ -219,7 +219,7 @@ def test_refresh_handles_a_batch_without_a_label(spark, small_dir, run):
     catalog.append_rows(rows.checkpoint(), t, spec)
     assert None in refresh_rollup(spark, t, r)["changed"]
     assert bag(spark.table(r).collect()) == bag(trip_rollup(spark.table(t)).collect())
-    spark.sql(f"ALTER TABLE {t} DROP PARTITION (filename = NULL)")
+    catalog.delete_batch(spark, t, None, spec)
     assert refresh_rollup(spark, t, r)["removed"] == [None]
     assert bag(spark.table(r).collect()) == bag(trip_rollup(spark.table(t)).collect())
 
