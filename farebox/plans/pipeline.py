@@ -1,15 +1,13 @@
 """The whole monthly run: create, load, cluster, and bring the rollup up to date.
 
 ``run_pipeline`` creates the typed trip table if absent, loads the months of a
-year range (Skip or Replace), writes the clustered read copies (kept as they
-are when they were made from the table's present files), refreshes the stored pickup rollup from the
-changed batches only, and returns the per-month report together with the
-run's duration.
+year range (Skip or Replace), brings the read copies and the stored pickup rollup up
+to date from the changed batches only, and returns the per-month report together with
+the run's duration.
 """
 
 from __future__ import annotations
 
-import hashlib
 import logging
 import time
 from dataclasses import dataclass
@@ -17,24 +15,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.plans.ingest import LoadResult, ensure_table, load_months
+from farebox.plans.read_copies import refresh_read_copies
 from farebox.plans.rollups import refresh_rollup
 from farebox.schema import ROLLUP_TABLE, TRIPS
-from farebox.tables.catalog import current_files
-from farebox.tables.layout import TRIP_KEY_SETS, cluster_copies, copy_name
+from farebox.tables.layout import TRIP_KEY_SETS, copy_name
 
 log = logging.getLogger(__name__)
 
 
-COPIED_STATE = "farebox.copied_state"
-"""Table property of a clustered copy: a digest of the trip table's files it was made from."""
-
-
-def _copied_state(spark: SparkSession, name: str) -> str | None:
-    if not spark.catalog.tableExists(name):
-        return None
-    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}.get(COPIED_STATE)
-
-
 @dataclass
 class PipelineResult:
     report: DataFrame
@@ -54,15 +42,8 @@ def run_pipeline(spark: SparkSession, database: str, candidates: DataFrame, list
     load = load_months(spark, table, candidates, listing, start_year, end_year, method)
     copies: list[str] = []
     if cluster:
-        names = [copy_name(table, keys) for keys in TRIP_KEY_SETS]
-        state = hashlib.sha256(repr(sorted(current_files(spark, table).items(), key=str)).encode()).hexdigest()
-        if all(_copied_state(spark, n) == state for n in names):
-            log.info("clustered copies hold the trip table's files: kept")
-            copies = names
-        else:
-            copies = cluster_copies(spark, spark.table(table), table)
-            for n in copies:
-                spark.sql(f"ALTER TABLE {n} SET TBLPROPERTIES ('{COPIED_STATE}' = '{state}')")
+        refresh_read_copies(spark, table)
+        copies = [copy_name(table, keys) for keys in TRIP_KEY_SETS]
     changes = refresh_rollup(spark, table, f"{database}.{rollup_name}")
     seconds = time.time() - t0
     log.info("run %s..%s finished in %.1f s", start_year, end_year, seconds)

@@ -4,12 +4,15 @@
 to Monday, by default), sorted by time inside each chunk, and ``read_time_range``
 prunes that copy to the chunks overlapping a range before filtering rows.
 
-``cluster_copies`` writes one copy per lookup key set.  A single-column key that
-is already a natural partition (the batch label) becomes the partitioning; other
-key sets are range-partitioned and sorted so Parquet row-group min/max statistics
-skip files for range and equality filters, with Bloom filters on the integer and
-text keys for equality lookups (Parquet writes them where a column chunk is not
-wholly dictionary-encoded; a dictionary is already an exact filter).  Rows are never changed; only their placement is.
+``cluster_copies`` writes one copy per lookup key set, partitioned by batch label, so
+that a changed batch rewrites its own files only.  Within a label, the rows are split
+into files by their keys and sorted, so Parquet min/max statistics skip files for range
+and equality filters.  Several keys are interleaved bit by bit, so a filter on any one
+of them skips files too.  Integer and text keys also get Bloom filters (Parquet writes
+them where a column chunk is not wholly dictionary-encoded; a dictionary is already an
+exact filter).  Rows are never changed; only their placement is.
+
+``refresh_read_copies`` in ``farebox.plans.read_copies`` keeps both kinds up to date.
 """
 
 from __future__ import annotations
@@ -17,12 +20,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.time_bucket import DEFAULT_ORIGIN, bucket_start, time_bucket, wall_clock
 from farebox.schema import TRIPS
-from farebox.tables.catalog import DYNAMIC_OVERWRITE
+from farebox.tables.commits import DYNAMIC_OVERWRITE
 
 CHUNK = "chunk"
 TRIP_KEY_SETS = (("filename",), ("trip_distance",), ("pulocationid",),
@@ -68,39 +71,72 @@ def copy_name(base: str, keys: Sequence[str]) -> str:
     return f"{base}_by_{'_'.join(keys)}"
 
 
-def cluster_copies(spark: SparkSession, df: DataFrame, base_name: str,
-                   key_sets: Sequence[Sequence[str]] = TRIP_KEY_SETS, *, partition_keys: Sequence[str] = ("filename",),
-                   tie_breaker: str | None = TRIPS.time_column, files_per_copy: int | None = None) -> list[str]:
-    """Write one clustered copy of ``df`` per key set; returns the table names.
+_LEVEL_BITS = 4
+
+
+def _interleaved(df: DataFrame, keys: Sequence[str]) -> Column:
+    """One number that orders rows by all keys alike: the bits of each key's level, taken in turn.
+
+    A key's level is how many of 15 evenly spaced quantiles lie below its value. Equal
+    quantiles each count, so levels are ranks for keys with few values too. They only
+    place rows, so approximate ones do.
+    """
+    steps = 2 ** _LEVEL_BITS
+    at = [i / steps for i in range(1, steps)]
+    cuts = df.agg(*(F.percentile_approx(k, at, 1000).alias(k) for k in keys)).first()
+    code = F.lit(0)
+    for i, k in enumerate(keys):
+        level = F.lit(0)
+        for cut in cuts[k] or []:
+            level = level + F.when(F.col(k) > F.lit(cut), 1).otherwise(0)
+        for bit in range(_LEVEL_BITS):
+            code = code + F.shiftleft(F.shiftright(level, bit).bitwiseAND(F.lit(1)), bit * len(keys) + i)
+    return code
+
+
+def create_clustered(spark: SparkSession, df: DataFrame, name: str, keys: Sequence[str], label_column: str) -> None:
+    """Create the table of one clustered copy of ``df``, without rows, unless it exists."""
+    cols = ", ".join(f"`{c}` {_sql_type(df, c)}" for c in [*(c for c in df.columns if c != label_column), label_column])
+    # Equality lookups (zones, codes) gain from a Bloom filter; range keys
+    # (distances, fares) are served by the sorted files' min/max statistics.
+    blooms = [f"'parquet.bloom.filter.enabled#{k}' 'true'" for k in keys
+              if k != label_column and _sql_type(df, k) in ("int", "bigint", "smallint", "tinyint", "string")]
+    options = ", ".join(["partitionOverwriteMode 'dynamic'", *blooms])
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet PARTITIONED BY (`{label_column}`) OPTIONS ({options})")
+
+
+def add_clustered(df: DataFrame, name: str, keys: Sequence[str], label_column: str, tie_breaker: str | None,
+                  files: int | None = None) -> None:
+    """Append ``df`` to a clustered copy, each label's rows split into files by ``keys``.
+
+    Range bounds cannot split one key value, so the range also runs over ``tie_breaker``
+    and the input partition: a zone holding a third of all rows, or a third of all rows
+    being copies of one row, still spreads over many tasks while each file keeps a narrow
+    key range.  Without ``files`` the number of ranges follows the session's shuffle
+    partitions and adaptive execution merges small ones.
+    """
+    own = [k for k in keys if k != label_column]
+    place = df.withColumn("_input_part", F.spark_partition_id())
+    if len(own) > 1:
+        place, order = place.withColumn("_code", _interleaved(df, own)), ["_code", *own]
+    else:
+        order = own
+    order = [label_column, *order, *([tie_breaker] if tie_breaker and tie_breaker not in own else [])]
+    ranged = place.repartitionByRange(*([files] if files else []), *order, "_input_part")
+    ranged.sortWithinPartitions(*order).select(*df.sparkSession.table(name).columns).write.insertInto(name)
+
+
+def cluster_copies(spark: SparkSession, df: DataFrame, base_name: str, key_sets: Sequence[Sequence[str]] = TRIP_KEY_SETS, *,
+                   label_column: str = TRIPS.label_column, tie_breaker: str | None = TRIPS.time_column,
+                   files_per_copy: int | None = None) -> list[str]:
+    """Write one new clustered copy of ``df`` per key set; returns the table names.
 
     ``base_name`` is a qualified prefix such as ``db.trips``; each copy is the
-    table ``<base>_by_<keys>``, replaced if it exists.  Range bounds cannot split
-    one key value, so the range also runs over ``tie_breaker`` and the input
-    partition: a zone holding a third of all rows, or a third of all rows being
-    copies of one row, still spreads over many tasks while each file keeps a
-    narrow key range.  Without ``files_per_copy`` the number of ranges follows
-    the session's shuffle partitions and adaptive execution merges small ones.
+    table ``<base>_by_<keys>``.
     """
     names = []
     for keys in key_sets:
-        keys = list(keys)
-        name = copy_name(base_name, keys)
-        if len(keys) == 1 and keys[0] in partition_keys:
-            w = (df.hint("rebalance", keys[0]).sortWithinPartitions(keys[0], *([tie_breaker] if tie_breaker else []))
-                 .write.partitionBy(keys[0]))
-        else:
-            spread = [c for c in [tie_breaker] if c and c not in keys] + ["_input_part"]
-            tagged = df.withColumn("_input_part", F.spark_partition_id())
-            ranged = (tagged.repartitionByRange(files_per_copy, *keys, *spread) if files_per_copy
-                      else tagged.repartitionByRange(*keys, *spread))
-            w = ranged.sortWithinPartitions(*keys, *spread[:-1]).drop("_input_part").write
-            for k in keys:
-                # Equality lookups (zones, codes) gain from a Bloom filter; range keys
-                # (distances, fares) are served by the sorted files' min/max statistics.
-                # Parquet writes the filter only where a chunk outgrows its dictionary,
-                # which is itself an exact filter for row-group skipping.
-                if _sql_type(df, k) in ("int", "bigint", "smallint", "tinyint", "string"):
-                    w = w.option(f"parquet.bloom.filter.enabled#{k}", "true")
-        w.mode("overwrite").format("parquet").saveAsTable(name)
-        names.append(name)
+        names.append(copy_name(base_name, keys))
+        create_clustered(spark, df, names[-1], keys, label_column)
+        add_clustered(df, names[-1], keys, label_column, tie_breaker, files_per_copy)
     return names
