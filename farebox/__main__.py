@@ -24,7 +24,7 @@ JOBS = {f.__name__: f for f in [
     staged.load_staged_csv, staged.export_batch_csv, rollups.daily_pickup_rollup, rollups.weekly_pickup_rollup,
     rollups.quarter_hour_pickup_rollup, rollups.full_history_pickup_rollup, rollups.events_daily_rollup, rollups.zone_pair_daily_trips,
     rollups.materialize_pickup_rollup, layouts.partition_by_week, layouts.cluster_trip_table,
-    loads.load_year_range, loads.load_from_store, loads.query_loaded_tables, crm.daily_trip_extract, crm.latest_export_per_ref, crm.crm_upsert_by_ref,
+    loads.load_year_range, loads.load_from_store, loads.scheduled_update, loads.query_loaded_tables, crm.daily_trip_extract, crm.latest_export_per_ref, crm.crm_upsert_by_ref,
     crm.crm_backfill_range, crm.crm_push_trips, crm.crm_delivery_monitor]}
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.jobs.batches import manifest_sql
@@ -9,9 +11,10 @@ from farebox.jobs.inputs import CANDIDATES_SQL, CONFORMED_SQL, conformed_trips,
 from farebox.jobs.rollups import rollup_sql
 from farebox.plans.pipeline import run_pipeline
 from farebox.plans.rollups import refresh_rollup
+from farebox.plans.scheduled import scheduled_update as update_from_store
 from farebox.plans.store_load import load_from_store as load_fetched
 from farebox.schema import ROLLUP_TABLE, TRIPS
-from farebox.session import new_run
+from farebox.session import new_run, work_root
 from farebox.tables.catalog import append_rows, create_table, run_sql
 
 
@@ -46,6 +49,19 @@ def load_from_store(spark: SparkSession, sf_dir: str, start_year: int = 2021, en
     return load_fetched(spark, run.database, objects, run.folder("staged"), start_year, end_year, method).report
 
 
+def scheduled_update(spark: SparkSession, sf_dir: str, start_year: int = 2021, end_year: int = 2023, listing: DataFrame | None = None,
+                     database: str = "farebox", since: dt.datetime | None = None) -> DataFrame:
+    """Load the months that are new or republished in the file store since the last run; the per-month report.
+
+    Unlike the other loads, it works on ``database``, which the session's catalog must
+    keep from run to run; it is created if absent.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    objects = listing if listing is not None else read(spark, sf_dir, "source_listing")
+    staged = f"{work_root(spark)}/farebox/staged"
+    return update_from_store(spark, database, objects, staged, start_year, end_year, since).report
+
+
 HIGHEST_FARE_DAYS_SQL = """
 WITH ranked AS (SELECT pulocationid, bucket, sum_fare,
                        row_number() OVER (PARTITION BY pulocationid ORDER BY sum_fare DESC NULLS LAST, bucket) AS place

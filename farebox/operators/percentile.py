@@ -32,6 +32,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _V = "_v"
+_N = "_n"
+"""Where a row stands for several equal values: how many."""
 
 
 @dataclass(frozen=True)
@@ -53,6 +55,10 @@ def _check_p(p: float) -> float:
     return p
 
 
+def _size(vals: DataFrame) -> Column:
+    return F.sum(_N) if _N in vals.columns else F.count(F.lit(1))
+
+
 def _histogram(vals: DataFrame, lo: float, hi: float, buckets: int) -> list[tuple[int, int, float, float]]:
     """(bin, count, min, max) over all values; bin -1 is below ``lo``, ``buckets`` above ``hi``."""
     v = F.col(_V)
@@ -63,13 +69,13 @@ def _histogram(vals: DataFrame, lo: float, hi: float, buckets: int) -> list[tupl
     else:
         inside = F.lit(0)
     b = F.when(v < lo, -1).when(v > hi, buckets).otherwise(inside).cast("int")
-    rows = vals.groupBy(b.alias("b")).agg(F.count(F.lit(1)), F.min(v), F.max(v)).collect()
+    rows = vals.groupBy(b.alias("b")).agg(_size(vals), F.min(v), F.max(v)).collect()
     return sorted((r[0], r[1], r[2], r[3]) for r in rows)
 
 
 def _value_counts(vals: DataFrame, lo: float, hi: float) -> list[tuple[float, int]]:
     v = F.col(_V)
-    rows = vals.where((v >= lo) & (v <= hi)).groupBy(v).count().collect()
+    rows = vals.where((v >= lo) & (v <= hi)).groupBy(v).agg(_size(vals)).collect()
     return sorted((r[0], r[1]) for r in rows)
 
 
@@ -135,7 +141,10 @@ def exact_percentile(df: DataFrame, column: str | Column, p: float = 0.9, *, met
     n = int(row[0])
     if n == 0:
         return PercentileResult(p, None, 0)
-    lo, hi = row[1]
+    return _interpolate(vals, p, n, *row[1], buckets, detail_limit)
+
+
+def _interpolate(vals: DataFrame, p: float, n: int, lo: float, hi: float, buckets: int, detail_limit: int) -> PercentileResult:
     h = p * (n - 1)
     k = math.floor(h)
     frac = h - k
@@ -143,6 +152,19 @@ def exact_percentile(df: DataFrame, column: str | Column, p: float = 0.9, *, met
     return PercentileResult(p, v1 + frac * (v2 - v1) if frac > 0 else v1, n)
 
 
+def percentile_of_counts(counts: DataFrame, value: str, n: str, p: float = 0.9, *, buckets: int = 4096,
+                         detail_limit: int = 100_000) -> PercentileResult:
+    """Exact percentile where each row of ``counts`` stands for ``n`` equal values; one value may have several rows."""
+    p = _check_p(p)
+    vals = counts.select(F.col(value).cast("double").alias(_V), F.col(n).alias(_N)).where(F.col(_V).isNotNull())
+    v = F.col(_V)
+    finite = F.when((v > float("-inf")) & (v < float("inf")), v)
+    total, lo, hi = vals.agg(F.sum(_N), F.coalesce(F.min(finite), F.min(v)), F.coalesce(F.max(finite), F.min(v))).first()
+    if not total:
+        return PercentileResult(p, None, 0)
+    return _interpolate(vals, p, int(total), lo, hi, buckets, detail_limit)
+
+
 def percentile_frame(df: DataFrame, column: str | Column, p: float = 0.9, **kw) -> DataFrame:
     """One row ``(p, percentile, n_values)`` for the exact percentile."""
     res = exact_percentile(df, column, p, **kw)
@@ -162,6 +184,11 @@ def _bound(typ: T.DataType, value: float) -> Column:
     return F.lit(nearest if float(nearest) >= value else Decimal(value).quantize(step, ROUND_CEILING)).cast(typ)
 
 
+def at_or_above(df: DataFrame, column: str, value: float | None) -> DataFrame:
+    """Rows whose ``column`` is at or above ``value``; none without a value."""
+    return df.where(F.lit(False) if value is None else F.col(column) >= _bound(df.schema[column].dataType, value))
+
+
 def above_percentile(df: DataFrame, column: str, p: float = 0.9, **kw) -> DataFrame:
     """Whole rows whose ``column`` is at or above the global exact percentile.
 
@@ -169,10 +196,7 @@ def above_percentile(df: DataFrame, column: str, p: float = 0.9, **kw) -> DataFr
     all-NULL column keeps no row.  The threshold becomes a literal, so the
     comparison is pushed into the Parquet scan.
     """
-    res = exact_percentile(df, column, p, **kw)
-    if res.value is None:
-        return df.where(F.lit(False))
-    return df.where(F.col(column) >= _bound(df.schema[column].dataType, res.value))
+    return at_or_above(df, column, exact_percentile(df, column, p, **kw).value)
 
 
 def approx_percentile(df: DataFrame, column: str, p: float = 0.9, rank_error: float = 0.001) -> DataFrame:
