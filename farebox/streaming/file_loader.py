@@ -18,12 +18,11 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farebox.functions.labels import SEGMENT_PATTERN, monthly_file_name
+from farebox.functions.labels import SEGMENT_PATTERN
 from farebox.schema import TRIPS, TableSpec
-from farebox.sources.trip_files import conform_all, file_report, group_by_layout, guarded, restrict_to
+from farebox.sources.trip_files import file_report, guarded, read_trip_files, restrict_to
 from farebox.tables.catalog import DYNAMIC_OVERWRITE, create_table, delete_batch, overwrite_partitions, replace_batches
 
 log = logging.getLogger(__name__)
@@ -61,14 +60,8 @@ def whole_months(spark: SparkSession, paths: list[str]) -> list[str]:
 def load_landed_files(spark: SparkSession, paths: list[str], table: str, report_table: str,
                       spec: TableSpec = TRIPS) -> DataFrame:
     """Check and load the given landed files; returns their report rows."""
-    layouts = []
     paths = whole_months(spark, paths)
-    for group in group_by_layout(spark, paths):
-        raw = spark.read.parquet(*group)
-        path = F.col("_metadata.file_path")
-        name = monthly_file_name(path)
-        layouts.append(raw.withColumn("source_file", F.when(name != "", name).otherwise(F.col("_metadata.file_name"))))
-    candidates = conform_all(layouts, spec)
+    candidates = read_trip_files(spark, paths, spec)
     outcomes = file_report(candidates, spec).collect()  # one row per landed file of this batch
     good = sorted(r["source_file"] for r in outcomes if r["status"] == "valid")
     for r in outcomes:
@@ -77,7 +70,8 @@ def load_landed_files(spark: SparkSession, paths: list[str], table: str, report_
             if r[spec.label_column] is not None:
                 delete_batch(spark, table, r[spec.label_column], spec)  # parts that landed before and were valid
     if good:
-        replace_batches(guarded(restrict_to(candidates, "source_file", good)).select(*spec.names), table, spec)
+        labels = list({r[spec.label_column] for r in outcomes if r["status"] == "valid"})
+        replace_batches(guarded(restrict_to(candidates, "source_file", good)).select(*spec.names), table, spec, labels)
     by_name = {_file_name(p): p for p in paths}
     rows = [(r[spec.label_column], int(r["row_count"]), int(r["bad_rows"]),
              "loaded" if r["status"] == "valid" else "rejected", by_name.get(r["source_file"]), r["source_file"])
