@@ -2,7 +2,9 @@
 
 The clustered copies are partitioned by label, and the time-chunked copy by label and
 chunk. Late rows spread a month over several chunks, and its partitions tell which, so
-only changed batches are read and only their own files are written or dropped.
+only changed batches are read and only their own files are written or dropped. The trip
+table keeps each batch's rows together, so they are sorted where they are read: no copy
+needs a shuffle.
 """
 
 from __future__ import annotations
@@ -61,9 +63,8 @@ def refresh_read_copies(spark: SparkSession, table: str, key_sets: Sequence[Sequ
     if changes.changed:
         rows = changed_rows(spark, table, changes.changed)
         for keys in key_sets:
-            add_clustered(rows, copy_name(table, keys), keys, LABEL, TIME, files_per_copy)
+            add_clustered(rows, copy_name(table, keys), keys, LABEL, TIME, files_per_copy, by_label=True)
         out = rows.withColumn(CHUNK, time_bucket(F.col(TIME), width))
-        (out.hint("rebalance", LABEL, CHUNK).sortWithinPartitions(LABEL, CHUNK, TIME)
-         .select(*spark.table(chunked).columns).write.insertInto(chunked))
+        out.sortWithinPartitions(LABEL, CHUNK, TIME).select(*spark.table(chunked).columns).write.insertInto(chunked)
     settle(spark, ledger, changes, LABEL)
     return {"changed": changes.changed, "removed": changes.removed}

@@ -7,7 +7,8 @@ prunes that copy to the chunks overlapping a range before filtering rows.
 ``cluster_copies`` writes one copy per lookup key set, partitioned by batch label, so
 that a changed batch rewrites its own files only.  Within a label, the rows are split
 into files by their keys and sorted, so Parquet min/max statistics skip files for range
-and equality filters.  Several keys are interleaved bit by bit, so a filter on any one
+and equality filters.  Rows that a table already keeps by label are sorted where they are
+read, without moving them.  Several keys are interleaved bit by bit, so a filter on any one
 of them skips files too.  Integer and text keys also get Bloom filters (Parquet writes
 them where a column chunk is not wholly dictionary-encoded; a dictionary is already an
 exact filter).  Rows are never changed; only their placement is.
@@ -73,6 +74,9 @@ def copy_name(base: str, keys: Sequence[str]) -> str:
 
 _LEVEL_BITS = 4
 
+ROWS_PER_FILE = 500_000
+"""A clustered copy starts a new file after this many rows, so that each file keeps a narrow key range."""
+
 
 def _interleaved(df: DataFrame, keys: Sequence[str]) -> Column:
     """One number that orders rows by all keys alike: the bits of each key's level, taken in turn.
@@ -101,13 +105,25 @@ def create_clustered(spark: SparkSession, df: DataFrame, name: str, keys: Sequen
     # (distances, fares) are served by the sorted files' min/max statistics.
     blooms = [f"'parquet.bloom.filter.enabled#{k}' 'true'" for k in keys
               if k != label_column and _sql_type(df, k) in ("int", "bigint", "smallint", "tinyint", "string")]
-    options = ", ".join(["partitionOverwriteMode 'dynamic'", *blooms])
+    options = ", ".join(["partitionOverwriteMode 'dynamic'", f"maxRecordsPerFile '{ROWS_PER_FILE}'", *blooms])
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet PARTITIONED BY (`{label_column}`) OPTIONS ({options})")
 
 
 def add_clustered(df: DataFrame, name: str, keys: Sequence[str], label_column: str, tie_breaker: str | None,
-                  files: int | None = None) -> None:
-    """Append ``df`` to a clustered copy, each label's rows split into files by ``keys``.
+                  files: int | None = None, *, by_label: bool = False) -> None:
+    """Append ``df`` to a clustered copy, each label's rows split into files by ``keys`` (see ``arranged``)."""
+    rows = arranged(df, keys, label_column, tie_breaker, files, by_label=by_label)
+    rows.select(*df.sparkSession.table(name).columns).write.insertInto(name)
+
+
+def arranged(df: DataFrame, keys: Sequence[str], label_column: str, tie_breaker: str | None,
+             files: int | None = None, *, by_label: bool = False) -> DataFrame:
+    """``df`` in the order in which a clustered copy stores it.
+
+    With ``by_label``, ``df`` reads a table partitioned by label: each task then holds
+    few labels, so it sorts its own rows and writes them in files of narrow key ranges,
+    and no row is shuffled. Otherwise, or for a given number of ``files``, rows are
+    brought together by range.
 
     Range bounds cannot split one key value, so the range also runs over ``tie_breaker``
     and the input partition: a zone holding a third of all rows, or a third of all rows
@@ -116,14 +132,16 @@ def add_clustered(df: DataFrame, name: str, keys: Sequence[str], label_column: s
     partitions and adaptive execution merges small ones.
     """
     own = [k for k in keys if k != label_column]
-    place = df.withColumn("_input_part", F.spark_partition_id())
+    place = df
     if len(own) > 1:
         place, order = place.withColumn("_code", _interleaved(df, own)), ["_code", *own]
     else:
         order = own
     order = [label_column, *order, *([tie_breaker] if tie_breaker and tie_breaker not in own else [])]
-    ranged = place.repartitionByRange(*([files] if files else []), *order, "_input_part")
-    ranged.sortWithinPartitions(*order).select(*df.sparkSession.table(name).columns).write.insertInto(name)
+    if files or not by_label:
+        place = place.withColumn("_input_part", F.spark_partition_id())
+        place = place.repartitionByRange(*([files] if files else []), *order, "_input_part")
+    return place.sortWithinPartitions(*order)
 
 
 def cluster_copies(spark: SparkSession, df: DataFrame, base_name: str, key_sets: Sequence[Sequence[str]] = TRIP_KEY_SETS, *,
