@@ -37,11 +37,31 @@ def crm_records(trips: DataFrame) -> DataFrame:
     return _record(trips.where(F.col(TRIPS.time_column).isNotNull()).select(*VALUES).distinct()).select(*RECORD)
 
 
+def _sides(trips: DataFrame, records: DataFrame) -> DataFrame:
+    """Every distinct trip of either side, and whether the trips (``ours``) and the records (``theirs``) have it.
+
+    Both sides are reduced in one aggregate over the trips' values, with a step before
+    the shuffle; no join is needed, and no ID is moved.
+    """
+    ours = trips.where(F.col(TRIPS.time_column).isNotNull()).select(*VALUES, F.lit(1).alias("ours"), F.lit(0).alias("theirs"))
+    both = ours.union(records.select(*VALUES, F.lit(0), F.lit(1)))
+    return both.groupBy(*VALUES).agg(F.max("ours").alias("ours"), F.max("theirs").alias("theirs"))
+
+
 def create_crm_table(spark: SparkSession, trips: DataFrame, name: str) -> None:
     """An empty CRM table for trips of this layout, partitioned by pickup month."""
     create_target(spark, crm_records(trips.limit(0)), name)
 
 
+def new_records(trips: DataFrame, held: DataFrame) -> DataFrame:
+    """The records of trips that ``held`` lacks, brought together by pickup month.
+
+    IDs hardly compress, so they are made after the rows have moved.
+    """
+    new = _sides(trips, held).where("theirs = 0").select(*VALUES, F.trunc(TRIPS.time_column, "month").alias(PART))
+    return _record(new.hint("rebalance", PART)).select(*RECORD, PART)
+
+
 def push_days(spark: SparkSession, trips: DataFrame, crm_table: str, first_day: dt.date | None = None, last_day: dt.date | None = None) -> int:
     """Add the trips picked up from ``first_day`` to ``last_day`` that the CRM lacks; returns how many.
 
@@ -55,22 +75,15 @@ def push_days(spark: SparkSession, trips: DataFrame, crm_table: str, first_day:
     if last_day is not None:
         trips = trips.where(pickup < wall_clock(dt.datetime.combine(last_day + dt.timedelta(days=1), midnight)))
         held = held.where((F.col(PART) <= F.lit(last_day)) & (F.col(CRM_DAY) <= F.lit(last_day)))
-    new = crm_records(trips).join(held.select(EXTERNAL_ID), EXTERNAL_ID, "left_anti").withColumn(PART, F.trunc(CRM_DAY, "month"))
     pushed = Observation("pushed")
-    new.select(*RECORD, PART).hint("rebalance", PART).observe(pushed, F.count(F.lit(1)).alias("rows")).write.insertInto(crm_table)
+    new_records(trips, held).observe(pushed, F.count(F.lit(1)).alias("rows")).write.insertInto(crm_table)
     return int(pushed.get["rows"])
 
 
 def crm_changes(trips: DataFrame, records: DataFrame) -> DataFrame:
-    """What the CRM needs to hold exactly the table's trips: ``action`` (insert or delete) and the record.
-
-    Both sides are reduced in one aggregate over the trips' values, with a step before
-    the shuffle; no join is needed.
-    """
-    ours = trips.where(F.col(TRIPS.time_column).isNotNull()).select(*VALUES, F.lit(1).alias("ours"), F.lit(0).alias("theirs"))
-    both = ours.union(records.select(*VALUES, F.lit(0), F.lit(1))).groupBy(*VALUES).agg(F.max("ours").alias("ours"), F.max("theirs").alias("theirs"))
+    """What the CRM needs to hold exactly the table's trips: ``action`` (insert or delete) and the record."""
     action = F.when(F.col("ours") == 1, "insert").otherwise("delete").alias("action")
-    return _record(both.where("ours <> theirs")).select(action, *RECORD)
+    return _record(_sides(trips, records).where("ours <> theirs")).select(action, *RECORD)
 
 
 def apply_changes(spark: SparkSession, crm_table: str, changes: DataFrame) -> int:

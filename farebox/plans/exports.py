@@ -66,7 +66,8 @@ def _month(day_column: str):
 def create_target(spark: SparkSession, source: DataFrame, name: str, day_column: str = CRM_DAY) -> None:
     """Store ``source`` as the target table, partitioned by the month of ``day_column``."""
     rows = source.withColumn(PART, _month(day_column))
-    spark.sql(f"CREATE TABLE {name} ({_sql_cols(rows)}) USING parquet PARTITIONED BY ({PART}) {DYNAMIC_OVERWRITE}")
+    options = "OPTIONS (partitionOverwriteMode 'dynamic', compression 'zstd')"  # halves the digests among the IDs
+    spark.sql(f"CREATE TABLE {name} ({_sql_cols(rows)}) USING parquet PARTITIONED BY ({PART}) {options}")
     rows.hint("rebalance", PART).write.insertInto(name)
 
 
