@@ -94,7 +94,7 @@ def apply_changes(spark: SparkSession, crm_table: str, changes: DataFrame) -> in
     """
     touched = {r[0] for r in changes.select(F.trunc(CRM_DAY, "month")).distinct().collect()}  # a month each
     if touched:
-        kept = spark.table(crm_table).where(F.col(PART).isin(sorted(touched))).select(*RECORD)
-        kept = kept.join(changes.where("action = 'delete'").select(EXTERNAL_ID), EXTERNAL_ID, "left_anti")
-        replace_months(spark, crm_table, kept.select(*RECORD).union(changes.where("action = 'insert'").select(*RECORD)), touched)
+        held = spark.table(crm_table).where(F.col(PART).isin(sorted(touched)))
+        kept = _sides(held, changes.where("action = 'delete'")).where("theirs = 0").select(*VALUES)
+        replace_months(spark, crm_table, _record(kept).select(*RECORD).union(changes.where("action = 'insert'").select(*RECORD)), touched)
     return len(touched)
