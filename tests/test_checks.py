@@ -7,6 +7,7 @@ import tempfile
 from decimal import Decimal, InvalidOperation
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.functions.checks import fits_type, value_ok
@@ -81,3 +82,18 @@ def test_command_line(spark, small_dir, capsys):
     out = os.path.join(tempfile.mkdtemp(prefix="farebox-cli-"), "daily")
     assert main(["daily_pickup_rollup", small_dir, "--out", out]) == 0
     assert spark.read.parquet(out).count() == JOBS["daily_pickup_rollup"](spark, small_dir).count()
+
+
+def test_doubles_fit_exactly_when_their_cast_works(spark):
+    import math
+
+    edge = [1e14, 999.995, 999.99, 999.985, 2.0**31, 2.0**63, 2.0**53, 0.0, 0.5, 1.5, math.inf, math.nan]
+    near = [y for x in edge for y in (math.nextafter(x, -math.inf), x, math.nextafter(x, math.inf))]
+    df = spark.createDataFrame([(s * x,) for x in near for s in (1.0, -1.0)], "v double")
+    v, double = F.col("v"), T.DoubleType()
+    whole = v.try_cast("decimal(38,0)")
+    same = [fits_type(v, double, t) == v.try_cast(t).isNotNull() for t in ("decimal(18,4)", "decimal(5,2)")]
+    for t, hi in (("int", 2**31 - 1), ("bigint", 2**63 - 1)):
+        same.append(fits_type(v, double, t) == F.coalesce((whole.cast("double") == v) & whole.between(-hi - 1, hi), F.lit(False)))
+    wrong = df.where(~(same[0] & same[1] & same[2] & same[3])).collect()
+    assert not wrong
