@@ -4,15 +4,17 @@ The clustered copies are partitioned by label, and the time-chunked copy by labe
 chunk. Late rows spread a month over several chunks, and its partitions tell which, so
 only changed batches are read and only their own files are written or dropped. The trip
 table keeps each batch's rows together, so they are sorted where they are read: no copy
-needs a shuffle.
+needs a shuffle. A few batches at a time are a read of their own, so that what one task
+sorts follows the size of a batch, not that of the table, and fits in its memory.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.time_bucket import time_bucket
@@ -40,6 +42,19 @@ def _drop_chunks(spark: SparkSession, name: str, labels: Sequence[str | None]) -
         spark.sql(f"ALTER TABLE {name} DROP {specs}")
 
 
+BATCHES_PER_READ = 4
+
+
+def _few_at_a_time(spark: SparkSession, table: str, labels: Sequence[str | None]) -> DataFrame:
+    """The rows of these batches, read in groups that share no task.
+
+    Spark deals a read out by its total size, up to 128 MB of files a task. A few bytes a row
+    in Parquet are some 200 in a sort, so tasks that large would spill all they read.
+    """
+    groups = [list(labels[i:i + BATCHES_PER_READ]) for i in range(0, len(labels), BATCHES_PER_READ)]
+    return reduce(DataFrame.union, (changed_rows(spark, table, group) for group in groups))
+
+
 def refresh_read_copies(spark: SparkSession, table: str, key_sets: Sequence[Sequence[str]] = TRIP_KEY_SETS,
                         width: str | dt.timedelta = "7 days", *, files_per_copy: int | None = None) -> dict[str, list[str]]:
     """Create the copies of ``table``, or bring them up to date; returns the batches changed and removed.
@@ -61,7 +76,7 @@ def refresh_read_copies(spark: SparkSession, table: str, key_sets: Sequence[Sequ
             drop_batches(spark, copy_name(table, keys), stale, LABEL)
         _drop_chunks(spark, chunked, stale)
     if changes.changed:
-        rows = changed_rows(spark, table, changes.changed)
+        rows = _few_at_a_time(spark, table, changes.changed)
         for keys in key_sets:
             add_clustered(rows, copy_name(table, keys), keys, LABEL, TIME, files_per_copy, by_label=True)
         out = rows.withColumn(CHUNK, time_bucket(F.col(TIME), width))

@@ -50,6 +50,31 @@ def test_only_changed_batches_are_rewritten(spark, small_dir):
     assert check() == after
 
 
+def test_what_one_task_sorts_does_not_grow_with_the_table(spark):
+    """Made-up trips of nine months, in a session that would read all of them in one task."""
+    months = F.format_string("22-%02d", F.col("id") % 9 + 1)
+    rows = spark.range(900).select(
+        (F.col("id") % 6).cast("double").alias("passenger_count"), F.col("id").cast("double").alias("fare_amount"),
+        (F.col("id") % 263).cast("int").alias("pulocationid"), (F.col("id") % 91).cast("double").alias("trip_distance"),
+        F.lit("2022-01-05").cast("timestamp_ntz").alias("tpep_pickup_datetime"), months.alias("filename"))
+    spec = spec_of(rows)
+    table = new_run(spark, "sort_test").table("trips")
+    catalog.create_table(spark, table, spec)
+    catalog.append_rows(rows, table, spec)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        refresh_read_copies(spark, table)
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    for name in [*(copy_name(table, k) for k in TRIP_KEY_SETS), chunked_name(table)]:
+        batches: dict[str, set[str]] = {}
+        for label, files in _files(spark, name).items():
+            for path in files:
+                batches.setdefault(path.rsplit("/", 1)[1].split("-")[1], set()).add(label)  # part-<task>-...
+        assert max(map(len, batches.values())) <= 4
+        assert bag(spark.table(name).select(*rows.columns).collect()) == bag(rows.collect())
+
+
 def test_a_filter_on_any_one_key_skips_files(spark):
     """Made-up trips whose passengers, fare and zone are independent of each other."""
     ids = F.col("id")
