@@ -31,6 +31,18 @@ def _table(spark, run):
     return t
 
 
+def test_all_tasks_share_a_batch_written_alone(spark, run):
+    """Made-up trips of one month, a second apart."""
+    time = F.timestamp_seconds(F.lit(1_640_995_200) + F.col("id")).cast("timestamp_ntz")
+    rows = spark.range(0, 300_000, 1, 2).select(F.xxhash64("id").cast("double").alias("trip_distance"),
+                                                time.alias("tpep_pickup_datetime"), F.lit("22-01").alias("filename"))
+    spec, t = spec_of(rows), run.table("alone")
+    catalog.create_table(spark, t, spec)
+    assert catalog.append_rows(rows, t, spec, ["22-01"]) == 300_000
+    assert len(catalog.current_files(spark, t, spec)["22-01"]) > 1
+    assert bag(spark.table(t).where("trip_distance > 9e18").collect()) == bag(rows.where("trip_distance > 9e18").collect())
+
+
 def test_skip_twice_equals_once(spark, small_dir, run):
     t = _table(spark, run)
     cand, listing = trip_candidates(spark, small_dir), read(spark, small_dir, "source_listing")
